@@ -1,0 +1,23 @@
+"""Joins whose broadcast side is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_with_checked_broadcast(
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    The count runs on ``small`` alone. Beyond the bound both sides shuffle on the
+    keys and adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(on), how)
+    return big.join(small, list(on), how)
