@@ -1,0 +1,65 @@
+"""Tables stored in hash buckets of a key, so an update rewrites only the
+buckets it touches.
+
+A bucket is ``pmod(xxhash64(key), n)``, written as a ``bucket=`` partition
+folder. Replacing buckets uses dynamic partition overwrite; a bucket whose rows
+all went away is overwritten with an empty table so old rows cannot linger.
+The bucket count bounds how many bucket numbers ever reach the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from floodlens.config import cut_lineage
+
+BUCKET_COL = "bucket"
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` in full as a bucketed table, replacing earlier output."""
+    df.withColumn(BUCKET_COL, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
+    """Read a bucketed table; ``buckets`` prunes to those partition folders."""
+    full = T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])
+    df = spark.read.schema(full).parquet(path)
+    if buckets is not None:
+        df = df.where(F.col(BUCKET_COL).isin(*buckets))
+    return df
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """Bucket numbers of the given keys; at most ``buckets`` values."""
+    rows = keys.select(bucket_of(key, buckets).alias(BUCKET_COL)).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def replace_buckets(new_rows: DataFrame, path: str, key: str, buckets: int, touched: Iterable[int]) -> None:
+    """Make the ``touched`` buckets of the table at ``path`` hold exactly ``new_rows``.
+
+    ``new_rows`` may be computed from the same table; it is checkpointed to the
+    shared checkpoint folder first, so the overwrite never reads what it writes.
+    Re-running after a failure is safe when ``new_rows`` is recomputed the same way.
+    """
+    spark = new_rows.sparkSession
+    staged = cut_lineage(new_rows.withColumn(BUCKET_COL, bucket_of(key, buckets)))
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL)
+        .parquet(path)
+    )
+    present = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}
+    empty = spark.createDataFrame([], new_rows.schema)
+    for b in sorted(set(touched) - present):
+        empty.write.mode("overwrite").parquet(f"{path}/{BUCKET_COL}={b}")
