@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from floodlens.config import cut_lineage
 
@@ -63,3 +64,23 @@ def replace_buckets(new_rows: DataFrame, path: str, key: str, buckets: int, touc
     empty = spark.createDataFrame([], new_rows.schema)
     for b in sorted(set(touched) - present):
         empty.write.mode("overwrite").parquet(f"{path}/{BUCKET_COL}={b}")
+
+
+def read_bucketed_or_empty(spark: SparkSession, path: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
+    """Like ``read_bucketed``, or an empty table when nothing was written yet."""
+    try:
+        return read_bucketed(spark, path, schema, buckets)
+    except AnalysisException:
+        full = T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])
+        return spark.createDataFrame([], full)
+
+
+def upsert_rows(rows: DataFrame, path: str, keys: list[str], bucket_key: str, buckets: int) -> None:
+    """Replace the stored rows that share ``keys`` with ``rows``, rewriting only their buckets."""
+    spark = rows.sparkSession
+    touched = touched_buckets(rows, bucket_key, buckets)
+    if not touched:
+        return
+    existing = read_bucketed_or_empty(spark, path, rows.schema, touched).drop(BUCKET_COL)
+    kept = existing.join(rows.select(*keys), keys, "left_anti")
+    replace_buckets(kept.unionByName(rows), path, bucket_key, buckets, touched)

@@ -77,7 +77,11 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, b
 
     Only the buckets holding a changed id are read and rewritten. Returns them.
     """
-    changes = latest_changes(updates)
+    return apply_to_table(spark, table_path, latest_changes(updates), buckets)
+
+
+def apply_to_table(spark: SparkSession, table_path: str, changes: DataFrame, buckets: int = POLICY_BUCKETS) -> list[int]:
+    """Apply winning ``changes`` (one per id) to the bucketed table; safe to repeat."""
     touched = touched_buckets(changes, "id", buckets)
     if not touched:
         return touched
