@@ -29,7 +29,7 @@ from floodlens.sources import read_policies
 GROUP_KEYS = ("censusTract", "FloodZoneType")
 
 
-def _rate_means(prefix: str = "Average") -> list:
+def _rate_means() -> list:
     return [F.avg(F.col(c).cast("double")).alias(a) for c, a in zip(RATE_COLUMNS, AVERAGE_COLUMNS)]
 
 
