@@ -12,13 +12,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 END_OF_TEXT = 0  # id that closes every document's sequence
-_CACHED_PIECES = 400_000
-# Byte-level BPE never joins text across a space that a non-space follows, so
-# texts are cut there and each distinct piece is encoded once.
-_CUT = re.compile(r" (?=\S)")
-_WIDE_SPACE = re.compile(r"\s\s")
+_CACHED_WORDS = 600_000
 # The published split pattern of byte-level vocabularies: merges stay inside a match.
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same, but for runs of letters and digits together, which the standard library finds faster.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_COARSE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W_]+| ?(?:[^{_WHITE}\w]|_)+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
 
 def default_vocabulary() -> str:
@@ -42,31 +41,23 @@ class TextEncoder:
     def __init__(self, vocabulary: str):
         self._model = Tokenizer.from_file(vocabulary).model
         self._symbols = _byte_symbols()
-        self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        symbols = word.encode("utf-8").decode("latin-1").translate(self._symbols)
-        ids = self._words[word] = array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
-        return ids
-
-    def _piece(self, piece: str) -> bytes:
-        words = self._words
-        ids = self._pieces[piece] = b"".join([words.get(word) or self._word(word) for word in _SPLIT.findall(piece)])
-        return ids
+        ids = array("I")
+        for part in [word] if word.lstrip(" ").isalpha() else _SPLIT.findall(word):
+            symbols = part.encode("utf-8").decode("latin-1").translate(self._symbols)
+            ids.extend([token.id for token in self._model.tokenize(symbols)])
+        encoded = self._words[word] = ids.tobytes()
+        return encoded
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, followed by the end-of-text id; a null text counts as empty."""
         end = END_OF_TEXT.to_bytes(4, "little")
-        known, out = self._pieces.get, []
+        known, out = self._words.get, []
         for text in texts:
-            text = text or ""
-            first, *rest = _CUT.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-            ids = [known(piece) or self._piece(piece) for piece in [first, *[" " + piece for piece in rest]]]
-            out.append(b"".join(ids) + end)
-            if len(self._pieces) > _CACHED_PIECES:
-                self._pieces.clear()
-            if len(self._words) > _CACHED_PIECES:
+            out.append(b"".join([known(word) or self._word(word) for word in _COARSE.findall(text or "")]) + end)
+            if len(self._words) > _CACHED_WORDS:
                 self._words.clear()
         return out
 
