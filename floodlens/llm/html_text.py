@@ -156,7 +156,7 @@ def furniture_lines(pages: DataFrame) -> DataFrame:
     for part in sorted(sizes):
         firsts.append((part, before))
         before += sizes[part]
-    starts = placed.sparkSession.createDataFrame(firsts, "part long, first long")
+    starts = store(placed.sparkSession.createDataFrame(firsts, "part long, first long"), "page-ranks")
     ranked = placed.join(starts, "part").select("page", "host", "lines", (F.col("first") + F.col("at")).alias("rank"))
     sides = ranked.select(F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank"), F.col("host").alias("near_host"), F.col("lines").alias("near"))
     pairs = ranked.join(sides, "rank").where(F.col("host") == F.col("near_host")).select("page", "lines", "near")

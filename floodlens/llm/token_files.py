@@ -155,8 +155,9 @@ def _write_index(spark: SparkSession, path: str, id_bytes: int) -> DataFrame:
     for name in sorted(totals, key=lambda name: int(name.split("-")[1])):
         starts.append((name, first))
         first += totals[name]
-    starts = spark.createDataFrame(starts, "file string, first long")
-    index = records.join(starts, "file").select(
+    # Written, it has a known small size, and records needn't move to meet it.
+    spark.createDataFrame(starts, "file string, first long").coalesce(1).write.parquet(f"{path}/starts")
+    index = records.join(spark.read.parquet(f"{path}/starts"), "file").select(
         "doc_id", "file", "offset", "length", "n_tokens", (F.col("first") + F.col("before")).alias("start"),
         F.lit(id_bytes).alias("id_bytes"),
     )
@@ -169,11 +170,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are checked against their checksums while they are read.
     """
-    index = spark.read.parquet(f"{path}/index")
-    head = index.select("id_bytes").first()
-    firsts = index.where("offset = 0").select("file", F.col("start").alias("first"))
+    head = spark.read.parquet(f"{path}/index").select("id_bytes").first()
     records = _read(spark, path, head.id_bytes if head else 2, with_ids=True)
-    return records.join(firsts, "file").select(
+    return records.join(spark.read.parquet(f"{path}/starts"), "file").select(
         "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
 
