@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 END_OF_TEXT = 0  # id that closes every document's sequence
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 # The published split pattern of byte-level vocabularies: merges stay inside a match.
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # The same, but for runs of letters and digits together, which the standard library finds faster.
