@@ -145,8 +145,9 @@ def furniture_lines(pages: DataFrame) -> DataFrame:
     parsed = pages.select("page", host.alias("host"), path.alias("path"), "html").mapInArrow(
         _line_hashes, "page long, host string, path string, lines array<long>"
     )
-    # Pages that are all article have nothing to compare.
-    ordered = parsed.where(F.size("lines") > 0).repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page")
+    # Pages that are all article have nothing to compare. Stored, as ordering reads its input twice.
+    outside = store(parsed.where(F.size("lines") > 0), "lines-outside")
+    ordered = outside.repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page")
     low = F.monotonically_increasing_id()
     placed = store(ordered.select("page", "host", "lines", F.shiftright(low, 33).alias("part"), low.bitwiseAND(F.lit((1 << 33) - 1)).alias("at")), "page-lines")
     sizes = {row.part: row.n for row in placed.groupBy("part").agg(F.count("*").alias("n")).collect()}
