@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from floodlens.config import table
 from floodlens.llm.decontamination import benchmark_overlaps
 from floodlens.llm.packing import pack_documents
-from floodlens.llm.personal_data import fit_candidates, personal_spans, redacted
+from floodlens.llm.personal_data import fit_candidates, redacted
 from floodlens.llm.quality_rules import judge_quality
 from floodlens.llm.simhash import near_duplicate_groups
 from floodlens.llm.storage import store
@@ -45,9 +45,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and update the character count."""
-    spans = personal_spans(F.col("text"), fit_candidates(docs.select("text")))
-    text = redacted(F.col("text"), spans)
-    changed = docs.withColumn("text", text)
+    changed = docs.withColumn("text", redacted(F.col("text"), fit_candidates(docs.select("text"))))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 

@@ -207,8 +207,17 @@ def extra_spans(text: str, plain: list[Span], trees: BoostedTrees) -> list[Span]
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())])
 
 
+def find_spans(text: str, trees: BoostedTrees | None) -> list[dict]:
+    """All spans of a text by start and kind: kind, start, end, and whether in plain format."""
+    plain = plain_spans(text)
+    spans = [(*span, True) for span in plain]
+    spans += [(*span, False) for span in (extra_spans(text, plain, trees) if trees else [])]
+    spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
+    return [dict(zip(("kind", "start", "end", "plain"), span)) for span in spans]
+
+
 def personal_spans(text: Column, trees: BoostedTrees | None) -> Column:
-    """All spans of personal data in a text column, by start and kind: kind, start, end, and whether in plain format.
+    """An array of the personal data in a text column, as ``find_spans`` describes it.
 
     Positions count characters; ends are exclusive. Null and empty texts have no
     spans. Spans of different kinds may overlap.
@@ -216,15 +225,7 @@ def personal_spans(text: Column, trees: BoostedTrees | None) -> Column:
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for value in texts:
-                text = value.as_py() or ""
-                plain = plain_spans(text)
-                extra = extra_spans(text, plain, trees) if trees else []
-                spans = [(*span, True) for span in plain] + [(*span, False) for span in extra]
-                spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
-                rows.append([dict(zip(("kind", "start", "end", "plain"), span)) for span in spans])
-            yield pa.array(rows, pa.list_(_SPAN))
+            yield pa.array([find_spans(text.as_py() or "", trees) for text in texts], pa.list_(_SPAN))
 
     return F.arrow_udf(find, "array<struct<kind: string, start: int, end: int, plain: boolean>>")(text)
 
@@ -238,14 +239,15 @@ def _redact(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[end:]])
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
+def redacted(text: Column, trees: BoostedTrees | None) -> Column:
+    """The text with each piece of personal data, or run of overlapping ones, replaced by its kind in angle brackets."""
 
-    def redact(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array([_redact(text, spans) if spans else text for text, spans in rows], pa.string())
+    def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = (text.as_py() for text in texts)
+            yield pa.array([text and _redact(text, find_spans(text, trees)) for text in rows], pa.string())
 
-    return F.arrow_udf(redact, "string")(text, spans)
+    return F.arrow_udf(redact, "string")(text)
 
 
 def _listed(spans: Column) -> Column:
