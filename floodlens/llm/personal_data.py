@@ -105,16 +105,17 @@ def loose_spans(text: str) -> list[Span]:
 
 def span_features(kind: str, span: str, before: str, after: str) -> list[float]:
     """Format and context of a candidate; ``before`` and ``after`` are its surroundings."""
-    groups = [len(group) for group in re.findall("[0-9]+", span)] or [0]
+    # The letters and digits of a name say nothing; an address is judged by how it is put together.
+    numeric = kind != "email"
+    groups = numeric and [len(group) for group in re.findall("[0-9]+", span)] or [0]
     return [
         float(KINDS.index(kind)),
-        float(len(span)),
+        float(numeric and len(span)),
         float(sum(groups)),
         float(len(groups)),
         float(max(groups)),
         float(min(groups)),
         float(groups[-1]),
-        float(sum(c.isalpha() for c in span)),
         *(float(span.count(c)) for c in " -./(@"),
         float(span[:1] == "+"),
         float(len(re.findall(r"\bdot\b", span, re.IGNORECASE))),

@@ -21,10 +21,11 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-# (bytes below which the band holds, least ratio, greatest ratio); prose lies between 1 and 3.5.
-RATIO_BANDS = ((256, 0.0, 3.0), (1024, 0.9, 3.5), (8192, 1.1, 4.0), (65536, 1.15, 5.0), (float("inf"), 1.2, 6.0))
+# (bytes below which the band holds, least ratio, greatest ratio). Prose of a few
+# kilobytes lies near 2, base64 text at 1.33.
+RATIO_BANDS = ((256, 0.0, 3.0), (1024, 1.0, 3.5), (8192, 1.35, 4.0), (65536, 1.4, 5.0), (float("inf"), 1.4, 6.0))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.1, 4.0)
+CHUNK_BAND = (1.4, 4.0)
 # A text is rejected when more than this share of its full chunks is outside the band.
 MOST_BAD_CHUNKS = 0.25
 
