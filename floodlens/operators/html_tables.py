@@ -1,30 +1,23 @@
-"""First-table extraction from HTML pages, run inside Spark tasks.
-
-The per-page step is a small tree builder over the standard library's
-``html.parser`` (implied ends for unclosed cells, rows and sections), then a
-walk that lays the first visible table with text out as a grid of strings:
-
-* candidates are tables in document order whose own style is not
-  ``display:none`` and that hold text; a table without rows is passed over;
-* inside the table, ``<style>`` and elements styled ``display:none`` are dropped;
-  a nested table only adds its text to the enclosing cell;
-* header rows are the ``<thead>`` rows, else the leading rows made only of
-  ``<th>`` cells; ``<tfoot>`` rows follow the body;
-* ``colspan``/``rowspan`` copy a cell's text into every position it covers, a
-  row's own cells skipping positions already taken; spans are bounded as in
-  the HTML standard so one page cannot exhaust a worker;
-* cell text has entities decoded and ``<br>`` as a line break, is trimmed, and
-  each run of line breaks or of two or more white-space characters becomes one
-  space.
-
-Column names are flattened and de-duplicated here, because they depend on the
-whole header of one page. Everything else (null tokens, label stripping, type
-inference, pivoting) is left to Spark expressions on the long cell table.
+"""The first table of an HTML page as column names and rows of text.
+
+One pass over the page's tags, without a document tree, notes for every open table its
+rows and cells; so neither unclosed tags nor deep nesting matter. The rules:
+
+* the table is the first, in page order, that is not styled ``display:none`` and holds
+  text and cells; a table inside a cell also adds its text to that cell;
+* ``<style>``, ``<script>`` and hidden elements have no text;
+* the header is the ``<thead>`` rows, else the leading rows of only ``<th>`` cells;
+  ``<tfoot>`` rows come last, and rows without cells don't count;
+* a cell's text is copied into every position that its spans cover.
+
+Names depend on the whole header and are made here. Missing-value words, labels and
+types are left to Spark expressions on the cells.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,17 +25,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
-
-VOID_TAGS = frozenset(
-    ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
-)
-CELL_TAGS = ("td", "th")
-SECTION_TAGS = ("thead", "tbody", "tfoot")
-
-_WHITESPACE_RUNS = re.compile(r"[\r\n]+|\s{2,}")
-
 EXTRACTED_TABLE = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -54,256 +36,184 @@ EXTRACTED_TABLE = T.StructType(
     ]
 )
 
+_SPACE_RUN = re.compile(r"[\r\n]+|\s{2,}")
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SECTIONS = ("thead", "tbody", "tfoot")
+# Elements that a hidden paragraph left open ends at.
+_BLOCKS = frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 hr pre form section article blockquote".split())
 
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict, parent: Node | None):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
+@dataclass
+class _Cell:
+    is_header: bool
+    columns: int
+    rows: int
+    parts: list[str] = field(default_factory=list)
 
+    def text(self) -> str:
+        return _SPACE_RUN.sub(" ", "".join(self.parts).strip())
 
-class _TreeBuilder(HTMLParser):
-    """Builds a loose element tree, closing cells, rows and sections HTML leaves open."""
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.stack = [self.root]
+@dataclass
+class _Table:
+    hidden: bool
+    has_text: bool = False
+    section: str = ""
+    rows: list[tuple[str, list[_Cell]]] = field(default_factory=list)  # (section, cells)
+    cell: _Cell | None = None
+    silent: str = ""  # the row, cell or section that is hidden, if any
+    muted: list[str] = field(default_factory=list)  # open elements of a hidden one inside the cell
+
+    def leave_cell(self) -> None:
+        self.cell, self.muted = None, []
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "display:none" in "".join((attributes.get("style") or "").lower().split())
 
-    def handle_starttag(self, tag, attrs):
-        if tag in CELL_TAGS:
-            self._pop_open(("td", "th"), boundary=("tr", "table"))
-        elif tag == "tr":
-            self._pop_open(("td", "th", "tr"), boundary=("table", *SECTION_TAGS))
-        elif tag in SECTION_TAGS:
-            self._pop_open(("td", "th", "tr", *SECTION_TAGS), boundary=("table",))
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v or "") for k, v in attrs}, parent)
-        parent.children.append(node)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def _pop_open(self, tags: tuple, boundary: tuple) -> None:
-        """Close the outermost open element among ``tags`` above the nearest ``boundary``."""
-        lowest = None
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t in boundary:
-                break
-            if t in tags:
-                lowest = i
-        if lowest is not None:
-            del self.stack[lowest:]
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
-                return
-            if t == "table" and tag != "table":
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def _hidden(node: Node) -> bool:
-    return "display:none" in node.attrs.get("style", "").replace(" ", "")
-
-
-def _iter_tables(node: Node):
-    for child in node.children:
-        if isinstance(child, Node):
-            if child.tag == "table":
-                yield child
-            yield from _iter_tables(child)
-
-
-def _has_text(node: Node) -> bool:
-    for child in node.children:
-        if isinstance(child, str):
-            if child.replace("\n", ""):
-                return True
-        elif _has_text(child):
-            return True
-    return False
-
-
-def _text(node: Node) -> str:
-    """Visible text of an element, ``<br>`` as a line break, nested tables included."""
-    parts: list[str] = []
-
-    def walk(n: Node) -> None:
-        for child in n.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag == "br":
-                parts.append("\n")
-            elif child.tag in ("style", "script") or _hidden(child):
-                continue
-            else:
-                walk(child)
-
-    walk(node)
-    return _WHITESPACE_RUNS.sub(" ", "".join(parts).strip())
-
-
-def _rows_of(table: Node):
-    """(header, body, footer) row lists of the table itself, not of nested tables."""
-    head, body, root_rows, foot = [], [], [], []
-
-    def collect(section: Node, into: list) -> None:
-        for child in section.children:
-            if isinstance(child, Node) and not _hidden(child):
-                if child.tag == "tr":
-                    into.append(child)
-                elif child.tag in ("thead", "tbody", "tfoot", "form"):
-                    collect(child, into)
-
-    for child in table.children:
-        if not isinstance(child, Node) or _hidden(child):
-            continue
-        if child.tag == "thead":
-            collect(child, head)
-        elif child.tag == "tbody":
-            collect(child, body)
-        elif child.tag == "tfoot":
-            collect(child, foot)
-        elif child.tag == "tr":
-            root_rows.append(child)
-    body = body + root_rows
-    if not head:
-        while body and all(c.tag == "th" for c in _cells(body[0])):
-            head.append(body.pop(0))
-    return head, body, foot
-
-
-def _cells(row: Node) -> list[Node]:
-    return [c for c in row.children if isinstance(c, Node) and c.tag in CELL_TAGS and not _hidden(c)]
-
-
-def _span(cell: Node, name: str, limit: int) -> int:
-    raw = cell.attrs.get(name, "")
-    value = int(raw) if raw.strip() else 1
-    return min(value, limit)
-
-
-def expand_spans(rows: list[Node]) -> list[list[str]]:
-    """Lay rows out as a grid, copying spanned text into every covered position.
-
-    A text spanning rows is carried to later rows at its column; a row's own
-    cells fill the positions around carried ones, and carried texts beyond the
-    row's own cells follow them in column order.
-    """
-    grid: list[list[str]] = []
-    pending: dict[int, tuple[str, int]] = {}  # column -> (text, rows still covered)
-    while rows or pending:
-        cells = _cells(rows[0]) if rows else []
-        rows = rows[1:]
-        out: list[str] = []
-        carried: dict[int, tuple[str, int]] = {}
-
-        def place_carried(col: int) -> None:
-            text, left = pending.pop(col)
-            out.append(text)
-            if left > 1:
-                carried[col] = (text, left - 1)
 
+def _span(value: str | None) -> int:
+    """Leading digits of a span attribute; anything else, and zero, covers one position."""
+    digits = re.match(r"\s*\+?([0-9]+)", value or "")
+    return max(1, int(digits[1])) if digits else 1
+
+
+class _TableReader(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.tables: list[_Table] = []
+        self.open: list[_Table] = []
+
+    def handle_starttag(self, tag, attrs) -> None:
+        attributes = dict(attrs)
+        hidden = _is_hidden(attributes)
+        if self.open and tag in ("td", "th", "tr", *_SECTIONS):
+            self._structure(self.open[-1], tag, attributes, hidden)
+            around = self.open[:-1]
+        else:
+            around = self.open
+        for table in around:
+            if table.muted and table.muted[0] == "p" and tag in _BLOCKS:
+                table.muted = []
+            if tag == "br":
+                self._add(table, "\n")
+            elif tag not in _VOID and (table.muted or hidden or tag in ("style", "script")):
+                table.muted.append(tag)
+        if tag == "table":
+            self.tables.append(_Table(hidden))
+            self.open.append(self.tables[-1])
+
+    def _structure(self, table: _Table, tag: str, attributes: dict, hidden: bool) -> None:
+        table.leave_cell()
+        level = {"td": 2, "th": 2, "tr": 1}
+        if table.silent and level.get(tag, 0) <= level.get(table.silent, 0):
+            table.silent = ""
+        if hidden and not table.silent:
+            table.silent = tag
+        if tag in _SECTIONS:
+            table.section = tag
+        elif tag == "tr":
+            table.rows.append((table.section, []))
+        elif not table.silent:
+            if not table.rows:
+                table.rows.append((table.section, []))
+            table.cell = _Cell(tag == "th", _span(attributes.get("colspan")), _span(attributes.get("rowspan")))
+            table.rows[-1][1].append(table.cell)
+
+    def handle_endtag(self, tag) -> None:
+        if tag == "table":
+            if self.open:
+                self.open.pop()
+        elif self.open and tag in ("td", "th", "tr", *_SECTIONS):
+            self.open[-1].leave_cell()
+            if tag in _SECTIONS:
+                self.open[-1].section = ""
+            return
+        for table in self.open:
+            if tag in table.muted:
+                at = len(table.muted) - 1 - table.muted[::-1].index(tag)
+                del table.muted[at:]
+
+    def handle_data(self, data) -> None:
+        for table in self.open:
+            table.has_text = table.has_text or not data.isspace()
+            self._add(table, data)
+
+    @staticmethod
+    def _add(table: _Table, text: str) -> None:
+        if table.cell and not table.muted:
+            table.cell.parts.append(text)
+
+
+def lay_out(rows: list[list[_Cell]]) -> list[list[str | None]]:
+    """Rows as a grid: cells take the free positions of their row from the left, and all that their spans cover."""
+    grid: list[dict[int, str]] = [{} for _ in rows]
+    for r, cells in enumerate(rows):
+        column = 0
         for cell in cells:
-            while pending and min(pending) <= len(out):
-                place_carried(min(pending))
-            text = _text(cell)
-            rowspan = _span(cell, "rowspan", MAX_ROWSPAN)
-            for _ in range(_span(cell, "colspan", MAX_COLSPAN)):
-                if rowspan > 1:
-                    carried[len(out)] = (text, rowspan - 1)
-                out.append(text)
-        for col in sorted(pending):
-            place_carried(col)
-        grid.append(out)
-        pending = carried
-    return grid
-
-
-def header_names(header: list[list[str]], width: int) -> list[str]:
-    """Flattened, de-duplicated column names from the header grid."""
+            while column in grid[r]:
+                column += 1
+            grid += [{} for _ in range(r + cell.rows - len(grid))]
+            text = cell.text()
+            for covered in grid[r : r + cell.rows]:
+                for c in range(column, column + cell.columns):
+                    covered.setdefault(c, text)
+            column += cell.columns
+    return [[row.get(c) for c in range(max(row, default=-1) + 1)] for row in grid]
+
+
+def column_names(header: list[list[str | None]], width: int) -> list[str]:
+    """One name a column: levels joined by ``_``, blank names by position, repeats numbered."""
     if not header:
-        names = [str(i) for i in range(width)]
-    else:
-        padded = [r + [""] * (width - len(r)) for r in header]
-        if len(padded) > 1:
-            kept = [r for r in padded if any(r)] or padded[:1]
-        else:
-            kept = padded
-        if len(kept) == 1:
-            names = [v if v != "" else f"Unnamed: {i}" for i, v in enumerate(kept[0])]
-        else:
-            names = []
-            for i in range(width):
-                levels = [r[i] if r[i] != "" else f"Unnamed: {i}_level_{lvl}" for lvl, r in enumerate(kept)]
-                names.append("_".join(p for p in levels if p))
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        count = seen.get(name, 0)
-        while count > 0:
-            seen[name] = count + 1
-            name = f"{name}.{count}"
-            count = seen.get(name, 0)
-        seen[name] = count + 1
-        out.append(name)
-    return out
+        return [str(i) for i in range(width)]
+    names: dict[str, None] = {}
+    for i in range(width):
+        levels = [row[i] for row in header if i < len(row) and row[i]]
+        name = plain = "_".join(levels) or f"Unnamed: {i}"
+        number = 0
+        while name in names:
+            number += 1
+            name = f"{plain}.{number}"
+        names[name] = None
+    return list(names)
+
+
+def _result(status: str, error: str | None = None, names: list[str] | None = None, rows: list | None = None) -> dict:
+    sizes = {"n_rows": None if rows is None else len(rows), "n_cols": None if names is None else len(names)}
+    return {"status": status, "error": error, **sizes, "names": names, "rows": rows}
 
 
 def extract_first_table(html: str | None) -> dict:
-    """Status, names and body rows of the page's first table (see module notes)."""
+    """Status (``ok``, ``no_table`` or ``error``), size, names and body rows of a page's first table."""
     if html is None:
-        return {"status": "error", "error": "page has no content", "n_rows": None, "n_cols": None, "names": None, "rows": None}
-    try:
-        builder = _TreeBuilder()
-        builder.feed(html)
-        builder.close()
-        for table in _iter_tables(builder.root):
-            if _hidden(table) or not _has_text(table):
-                continue
-            head_rows, body_rows, foot_rows = _rows_of(table)
-            if not (head_rows or body_rows or foot_rows):
-                continue
-            header = expand_spans(head_rows)
-            body = expand_spans(body_rows) + expand_spans(foot_rows)
-            header_width = max((len(r) for r in header), default=0)
-            width = max([header_width, *(len(r) for r in body)])
-            if header and any(len(r) > header_width for r in body):
-                return {
-                    "status": "error",
-                    "error": f"a body row has more cells than the header's {header_width}",
-                    "n_rows": None,
-                    "n_cols": None,
-                    "names": None,
-                    "rows": None,
-                }
-            rows = [r + [None] * (width - len(r)) for r in body]
-            names = header_names(header, width)
-            return {"status": "ok", "error": None, "n_rows": len(rows), "n_cols": width, "names": names, "rows": rows}
-        return {"status": "no_table", "error": None, "n_rows": None, "n_cols": None, "names": None, "rows": None}
-    except (ValueError, RecursionError, AssertionError) as exc:
-        return {"status": "error", "error": f"{type(exc).__name__}: {exc}", "n_rows": None, "n_cols": None, "names": None, "rows": None}
-
-
-@F.pandas_udf(EXTRACTED_TABLE)
-def _extract_udf(html: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([extract_first_table(h) for h in html], columns=EXTRACTED_TABLE.fieldNames())
+        return _result("error", "page has no content")
+    reader = _TableReader()
+    reader.feed(html)
+    reader.close()
+    for table in reader.tables:
+        rows = [(section, cells) for section, cells in table.rows if cells]
+        if table.hidden or not table.has_text or not rows:
+            continue
+        head = [cells for section, cells in rows if section == "thead"]
+        body = [cells for section, cells in rows if section not in ("thead", "tfoot")]
+        if not head:
+            first = next((i for i, cells in enumerate(body) if not all(cell.is_header for cell in cells)), len(body))
+            head, body = body[:first], body[first:]
+        header = lay_out(head)
+        grid = lay_out(body) + lay_out([cells for section, cells in rows if section == "tfoot"])
+        limit = max(map(len, header), default=0)
+        width = max([limit, *map(len, grid)])
+        if header and width > limit:
+            return _result("error", f"a body row has more cells than the header's {limit}")
+        return _result("ok", None, column_names(header, width), [row + [None] * (width - len(row)) for row in grid])
+    return _result("no_table")
 
 
 def extract_tables(html: Column) -> Column:
-    """Arrow-batched extraction of each page's first table into a struct column."""
-    return _extract_udf(html)
+    """The first table of each page in a column of HTML, as a struct."""
+
+    @F.pandas_udf(EXTRACTED_TABLE)
+    def extract(pages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([extract_first_table(page) for page in pages], columns=EXTRACTED_TABLE.fieldNames())
+
+    return extract(html)

@@ -166,7 +166,9 @@ def renewal_match_rates(policies: DataFrame, years: Sequence[int] = LATER_YEARS)
         .agg(F.sum("m").alias("matched_rows"), F.sum(F.col("m") * F.col("n")).alias("pairs"))
     )
     base_rows = counts.groupBy("propertyState").agg(F.sum(F.when(F.col("yr") == 0, F.col("n"))).alias("base_rows"))
-    domain = _with_years(base_rows, years)
+    # States whose policies all lie outside the study's years count too.
+    states = renewal_cohort(policies, None).where("propertyState is not null").select("propertyState").distinct()
+    domain = _with_years(states.join(base_rows, "propertyState", "left"), years)
     return domain.join(matched, ["propertyState", "policy_year"], "left").select(
         "propertyState",
         "policy_year",

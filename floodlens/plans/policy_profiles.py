@@ -169,7 +169,7 @@ def ingest_checks(policies: DataFrame) -> DataFrame:
     """Each row with ``valid`` and the names of the checks it fails, in order."""
     failed = {
         "missing_effective_date": F.col("policyEffectiveDate").isNull(),
-        "bad_tract": F.col("censusTract").isNull() | ~F.col("censusTract").rlike("^[0-9]{11}$"),
+        "bad_tract": F.col("censusTract").isNull() | ~F.col("censusTract").rlike(r"^[0-9]{11}\z"),
         "missing_zone": F.col("ratedFloodZone").isNull() | (F.col("ratedFloodZone") == ""),
         "missing_state": F.col("propertyState").isNull(),
     }

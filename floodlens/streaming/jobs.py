@@ -13,12 +13,12 @@ on shared storage (RocksDB at scale) holds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from floodlens.config import output_path
+from floodlens.config import output_path, table
 from floodlens.functions.policy import AVERAGE_COLUMNS
 from floodlens.operators.buckets import read_bucketed_or_empty, upsert_rows, write_bucketed
 from floodlens.plans.cohorts import cleaned_rate_cohort
@@ -44,16 +44,12 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def stream_files(
-    spark: SparkSession, directory: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files landing in ``directory`` (optionally filtered by name)."""
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a table: a folder where files land, or a single file."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(directory)
+    return reader.parquet(path)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -105,10 +101,15 @@ def stream_update_merge(updates: DataFrame, table_path: str, checkpoint: str, bu
     _run(winners.writeStream.outputMode("update").foreachBatch(update), checkpoint)
 
 
+def _hour(recorded: Column) -> Column:
+    """The hour a zoneless timestamp lies in; ``date_trunc`` would pass it through the session's time zone."""
+    return recorded - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(recorded), F.extract(F.lit("SECOND"), recorded))
+
+
 def stream_arrival_counts(updates: DataFrame, table_path: str, checkpoint: str) -> None:
     """Hourly counts by change type, late rows included; redeliveries count once."""
     keyed = updates.dropDuplicates(["updateSeq"]).select(
-        F.date_trunc("hour", "recordedAt").alias("window_start"), F.lower("changeType").alias("changeType"), "id"
+        _hour(F.col("recordedAt")).alias("window_start"), F.lower("changeType").alias("changeType"), "id"
     )
     counts = keyed.groupBy("window_start", "changeType").agg(
         F.count(F.lit(1)).alias("updates"), F.collect_set("id").alias("id_set")
@@ -125,33 +126,33 @@ def stream_arrival_counts(updates: DataFrame, table_path: str, checkpoint: str)
 # Jobs over a folder of tables ------------------------------------------------
 
 
-def run_stream_tract_summary(spark: SparkSession, data_dir: str, glob: str = "policies.parquet") -> DataFrame:
-    root = output_path(spark, "stream_tract_summary", data_dir, glob)
-    stream_tract_summary(stream_files(spark, data_dir, POLICY_SCHEMA, glob), f"{root}/summary", f"{root}/_checkpoint")
+def run_stream_tract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_path(spark, "stream_tract_summary", data_dir)
+    stream_tract_summary(stream_files(spark, table(data_dir, "policies"), POLICY_SCHEMA), f"{root}/summary", f"{root}/_checkpoint")
     return read_bucketed_or_empty(spark, f"{root}/summary", SUMMARY_SCHEMA).drop("bucket")
 
 
-def run_stream_policy_dedup(spark: SparkSession, data_dir: str, glob: str = "policies.parquet") -> DataFrame:
-    root = output_path(spark, "stream_policy_dedup", data_dir, glob)
-    stream_policy_dedup(stream_files(spark, data_dir, POLICY_SCHEMA, glob), f"{root}/table", f"{root}/_checkpoint")
+def run_stream_policy_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_path(spark, "stream_policy_dedup", data_dir)
+    stream_policy_dedup(stream_files(spark, table(data_dir, "policies"), POLICY_SCHEMA), f"{root}/table", f"{root}/_checkpoint")
     return spark.read.schema(POLICY_SCHEMA).parquet(f"{root}/table")
 
 
-def run_policy_update_stream_merge(spark: SparkSession, data_dir: str, glob: str = "policy_updates.parquet") -> DataFrame:
+def run_policy_update_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the stored table from policies once, then stream the feed into it."""
-    root = output_path(spark, "policy_update_stream_merge", data_dir, glob)
+    root = output_path(spark, "policy_update_stream_merge", data_dir)
     table_path = f"{root}/table"
     try:
         spark.read.parquet(table_path)
     except AnalysisException:
         write_bucketed(read_policies(spark, f"{data_dir.rstrip('/')}/policies.parquet"), table_path, "id", POLICY_BUCKETS)
-    stream_update_merge(stream_files(spark, data_dir, UPDATE_SCHEMA, glob), table_path, f"{root}/_checkpoint")
+    stream_update_merge(stream_files(spark, table(data_dir, "policy_updates"), UPDATE_SCHEMA), table_path, f"{root}/_checkpoint")
     return read_policy_table(spark, table_path)
 
 
-def run_update_arrival_counts(spark: SparkSession, data_dir: str, glob: str = "policy_updates.parquet") -> DataFrame:
-    root = output_path(spark, "update_arrival_counts", data_dir, glob)
-    stream_arrival_counts(stream_files(spark, data_dir, UPDATE_SCHEMA, glob), f"{root}/table", f"{root}/_checkpoint")
+def run_update_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_path(spark, "update_arrival_counts", data_dir)
+    stream_arrival_counts(stream_files(spark, table(data_dir, "policy_updates"), UPDATE_SCHEMA), f"{root}/table", f"{root}/_checkpoint")
     return read_bucketed_or_empty(spark, f"{root}/table", ARRIVAL_SCHEMA).select(
         "window_start", "changeType", "updates", "ids"
     )

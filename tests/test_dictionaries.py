@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodlens.operators.html_tables import extract_first_table
+from floodlens.plans.dictionaries import column_types
 from floodlens.plans import dictionaries as dc
 
 
@@ -124,3 +125,23 @@ def test_conversion_writes_one_output_per_page(spark, sf0001, tmp_path):
         assert back.count() == r.n_rows and len(back.columns) == r.n_cols
         csv = spark.read.option("header", True).csv(f"{tmp_path}/csv/stem={r.stem}")
         assert csv.count() == r.n_rows
+
+
+def test_tables_of_irregular_pages():
+    def names_and_rows(html):
+        found = extract_first_table(html)
+        return found["names"], found["rows"]
+
+    assert names_and_rows("<table><tr><th>a<th>a.1<th>a<tbody><tr><td>1<td>2<td>3</table>") == (["a", "a.1", "a.2"], [["1", "2", "3"]])
+    assert names_and_rows("<table><tr></tr><tr><th>a</th></tr><tr><td>1</table>") == (["a"], [["1"]])
+    hidden = "<table><tr><td><p style='display:none'>x<p>kept<td colspan=0>y</table>"
+    assert names_and_rows(hidden) == (["0", "1"], [["kept", "y"]])
+    assert names_and_rows("<table><tr><td>" + "<p>" * 5000 + "deep</table>") == (["0"], [["deep"]])
+    assert extract_first_table("<table><tr><td colspan=1200>wide</table>")["n_cols"] == 1200
+
+
+def test_types_of_long_and_odd_numbers(spark):
+    values = {0: "1" * 100_000, 1: "1,200", 2: "007", 3: "1.5e-3", 4: ",5", 5: "1,234.5", 6: "x", 7: "True"}
+    cells = spark.createDataFrame([("p", k, "c", v) for k, v in values.items()], "path string, col_idx int, column_name string, value string")
+    found = {row.col_idx: row.inferred_type for row in column_types(cells).collect()}
+    assert found == {0: "integer", 1: "integer", 2: "integer", 3: "double", 4: "string", 5: "double", 6: "string", 7: "boolean"}

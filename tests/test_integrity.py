@@ -159,3 +159,11 @@ def test_odd_algorithms_and_edge_manifests(spark):
     assert rejects == {"/m/b.json": "not_array", "/m/c.json": "invalid_json", "/m/d.json": "entry_not_object", "/m/e.json": "missing_name_or_url"}
     audit = {r.entry_idx: (r.url, r.status) for r in ig.manifest_integrity_audit(m, f).collect()}
     assert audit == {0: ("u", "ok"), 1: ("u", "ok"), 2: ("7", "unverified"), 3: ("u", "unsupported_algorithm")}
+
+
+def test_text_after_the_array_is_invalid(spark):
+    entry = '[{"name": "a", "url": "u"}]'
+    bodies = {"ok": entry, "tail": entry + " tail", "two": entry + " []", "comma": entry + ", []", "blank": " "}
+    manifests = spark.createDataFrame(list(bodies.items()), "path string, body string")
+    rejected = {row.path: row.reason for row in ig.manifest_rejects(manifests).collect()}
+    assert rejected == dict.fromkeys(["tail", "two", "comma", "blank"], "invalid_json")

@@ -90,3 +90,10 @@ def test_arrival_counts_match_batch(spark, odd_dir, folders):
         jobs.stream_arrival_counts(jobs.stream_files(spark, landing, UPDATE_SCHEMA), f"{root}/t", f"{root}/cp")
     got = jobs.read_bucketed_or_empty(spark, f"{root}/t", jobs.ARRIVAL_SCHEMA).select("window_start", "changeType", "updates", "ids")
     assert_same(got, duck(odd_dir), ARRIVAL_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    for name, read in (("policies", read_policies), ("policy_updates", read_policy_updates)):
+        read(spark, f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(jobs.run_stream_tract_summary(spark, str(tmp_path)), duck(odd_dir), rs.TRACT_RATE_SUMMARY_SQL)
+    assert_same(jobs.run_update_arrival_counts(spark, str(tmp_path)), duck(odd_dir), ARRIVAL_SQL)
