@@ -5,10 +5,12 @@ ties broken by the larger ``updateSeq``; repeated deliveries are identical rows,
 so they cannot change the winner and need no separate de-duplication pass. The
 winner is a ``max_by`` aggregate, merged partially before its shuffle.
 
-Merging joins the policy table with the (much smaller) set of winning changes;
-adaptive execution broadcasts the changes when their measured size allows.
-Stored tables are hash-bucketed by id, so a merge rewrites only the buckets the
-feed touches and re-running it gives the same table.
+The stored policy table is a folder with two parts: ``base``, the policies as
+published, and ``changes``, the winning changes of every feed merged so far.
+Merging appends to ``changes`` alone, so a small feed costs a small write and a
+stop in between loses no policy. Reading joins the base with the winners among
+the stored changes; adaptive execution broadcasts them when their measured size
+allows. Late or repeated changes need no care: they win or lose by the same rule.
 """
 
 from __future__ import annotations
@@ -17,14 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlens.config import output_path, table
-from floodlens.operators.buckets import read_bucketed, replace_buckets, touched_buckets, write_bucketed
+from floodlens.operators.versioned import append_rows, current_rows, is_written, next_version, read_or_empty
 from floodlens.plans.cohorts import cleaned_rate_cohort
-from floodlens.plans.rate_study import GROUP_KEYS, TRACT_RATE_SUMMARY_SQL, tract_rate_summary
-from floodlens.sinks import write_parquet
-from floodlens.sources import POLICY_COLUMNS, POLICY_SCHEMA, read_policies, read_policy_updates
+from floodlens.plans.rate_study import GROUP_KEYS, SUMMARY_SCHEMA, TRACT_RATE_SUMMARY_SQL, tract_rate_summary
+from floodlens.sources import POLICY_COLUMNS, POLICY_SCHEMA, UPDATE_SCHEMA, read_policies, read_policy_updates
 
-POLICY_BUCKETS = 64
-SUMMARY_BUCKETS = 16
+CHANGE_KEYS = ("id", "recordedAt", "updateSeq")
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
@@ -72,58 +72,71 @@ def merge_change_log(policies: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int = POLICY_BUCKETS) -> list[int]:
-    """Apply ``updates`` to the bucketed policy table at ``table_path`` in place.
+def seed_policy_table(policies: DataFrame, table_path: str) -> None:
+    """Store ``policies`` as the base of the table, unless an earlier run has done so."""
+    base = f"{table_path}/base"
+    if not is_written(policies.sparkSession, base):
+        policies.select(*POLICY_COLUMNS).write.mode("overwrite").parquet(base)
 
-    Only the buckets holding a changed id are read and rewritten. Returns them.
-    """
-    return apply_to_table(spark, table_path, latest_changes(updates), buckets)
+
+def stored_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Winning changes of all merged feeds; an id may have one from each."""
+    return read_or_empty(spark, f"{table_path}/changes", UPDATE_SCHEMA)
+
+
+def append_changes(changes: DataFrame, table_path: str) -> None:
+    changes.select(*UPDATE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{table_path}/changes")
 
 
-def apply_to_table(spark: SparkSession, table_path: str, changes: DataFrame, buckets: int = POLICY_BUCKETS) -> list[int]:
-    """Apply winning ``changes`` (one per id) to the bucketed table; safe to repeat."""
-    touched = touched_buckets(changes, "id", buckets)
-    if not touched:
-        return touched
-    current = read_bucketed(spark, table_path, POLICY_SCHEMA, touched).drop("bucket")
-    replace_buckets(apply_changes(current, changes), table_path, "id", buckets, touched)
-    return touched
+def merge_into_table(table_path: str, updates: DataFrame) -> None:
+    """Merge ``updates`` into the stored policy table; changes it already holds are not stored again."""
+    known = stored_changes(updates.sparkSession, table_path).select(*CHANGE_KEYS)
+    append_changes(latest_changes(updates).join(known, list(CHANGE_KEYS), "left_anti"), table_path)
 
 
 def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_bucketed(spark, table_path, POLICY_SCHEMA).select(*POLICY_COLUMNS)
+    base = spark.read.schema(POLICY_SCHEMA).parquet(f"{table_path}/base")
+    return policy_update_merge(base, stored_changes(spark, table_path))
 
 
-def refresh_summary(
-    spark: SparkSession,
-    table_path: str,
-    summary_path: str,
-    updates: DataFrame,
-    buckets: int = POLICY_BUCKETS,
-    summary_buckets: int = SUMMARY_BUCKETS,
-) -> None:
-    """Merge ``updates`` into the policy table and rewrite only the summary groups it touched.
+def compact_policy_table(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the table to ``new_path`` without replaced policies and beaten changes.
 
-    Touched groups are those of the old rows of changed ids and of the new
-    upserted rows; they are recomputed from the merged table.
+    Each id's winning change stays, so that an older one arriving later still loses.
+    The old table is left as it is; switch readers and merges to the new path.
     """
-    changes = latest_changes(updates)
-    before = read_policy_table(spark, table_path).join(changes.select("id"), "id", "left_semi")
-    after = changes.where(F.col("changeType") == "upsert").select(*POLICY_COLUMNS)
-    groups = cleaned_rate_cohort(before.unionByName(after)).select(*GROUP_KEYS).distinct()
-    groups = write_parquet(groups, summary_path + "_touched")
-    merge_into_table(spark, table_path, updates, buckets)
-    touched = touched_buckets(groups, "censusTract", summary_buckets)
-    if not touched:
-        return
-    merged = read_policy_table(spark, table_path)
-    recomputed = tract_rate_summary(merged.join(groups.select("censusTract").distinct(), "censusTract", "left_semi"))
-    recomputed = recomputed.join(groups, list(GROUP_KEYS), "left_semi")
-    summary_schema = tract_rate_summary(read_policy_table(spark, table_path)).schema
-    untouched = read_bucketed(spark, summary_path, summary_schema, touched).drop("bucket").join(
-        groups, list(GROUP_KEYS), "left_anti"
-    )
-    replace_buckets(untouched.unionByName(recomputed), summary_path, "censusTract", summary_buckets, touched)
+    changes = latest_changes(stored_changes(spark, table_path))
+    base = spark.read.schema(POLICY_SCHEMA).parquet(f"{table_path}/base")
+    base.join(changes.select("id"), "id", "left_anti").select(*POLICY_COLUMNS).write.parquet(f"{new_path}/base")
+    append_changes(changes, new_path)
+
+
+def seed_summary(spark: SparkSession, table_path: str, summary_path: str) -> None:
+    """Store the tract summary of the policy table, unless an earlier run has done so."""
+    if not is_written(spark, summary_path):
+        append_rows(tract_rate_summary(read_policy_table(spark, table_path)), summary_path, version=0)
+
+
+def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    return current_rows(spark, summary_path, SUMMARY_SCHEMA, GROUP_KEYS)
+
+
+def refresh_summary(spark: SparkSession, table_path: str, summary_path: str, updates: DataFrame) -> None:
+    """Merge ``updates`` into the policy table and write only the summary groups it touched.
+
+    Touched groups are those of every version of a changed policy: as published and
+    as changed by any feed. They can still be found after the merge, so the refresh
+    may be run again from the start after a stop.
+    """
+    merge_into_table(table_path, updates)
+    published = spark.read.schema(POLICY_SCHEMA).parquet(f"{table_path}/base").select(*POLICY_COLUMNS)
+    changed = stored_changes(spark, table_path).select(*POLICY_COLUMNS)
+    versions = published.unionByName(changed).join(updates.select("id").distinct(), "id", "left_semi")
+    groups = cleaned_rate_cohort(versions).select(*GROUP_KEYS).distinct()
+    policies = read_policy_table(spark, table_path).join(groups.select("censusTract").distinct(), "censusTract", "left_semi")
+    summary = tract_rate_summary(policies).withColumn("found", F.lit(True))
+    refreshed = groups.join(summary, list(GROUP_KEYS), "left").withColumn("removed", F.col("found").isNull()).drop("found")
+    append_rows(refreshed, summary_path, next_version(spark, summary_path))
 
 
 # Jobs over a folder of tables ------------------------------------------------
@@ -142,24 +155,23 @@ def run_merge_change_log(spark, data_dir):
 
 
 def run_policy_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the policies as a bucketed table, then merge the feed into it in place."""
+    """Merge the feed into the stored policy table, which the first run makes from ``policies``."""
     policies, updates = _inputs(spark, data_dir)
     path = output_path(spark, "policy_update_merge", data_dir)
-    write_bucketed(policies, path, "id", POLICY_BUCKETS)
-    merge_into_table(spark, path, updates)
+    seed_policy_table(policies, path)
+    merge_into_table(path, updates)
     return read_policy_table(spark, path)
 
 
 def run_tract_summary_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store policies and their tract summary, merge the feed, refresh only touched groups."""
+    """Merge the feed into the stored policy table and refresh the stored summary's touched groups."""
     policies, updates = _inputs(spark, data_dir)
     root = output_path(spark, "tract_summary_after_updates", data_dir)
     table_path, summary_path = f"{root}/policies", f"{root}/summary"
-    write_bucketed(policies, table_path, "id", POLICY_BUCKETS)
-    write_bucketed(tract_rate_summary(policies), summary_path, "censusTract", SUMMARY_BUCKETS)
+    seed_policy_table(policies, table_path)
+    seed_summary(spark, table_path, summary_path)
     refresh_summary(spark, table_path, summary_path, updates)
-    schema = tract_rate_summary(policies).schema
-    return read_bucketed(spark, summary_path, schema).drop("bucket")
+    return read_summary(spark, summary_path)
 
 
 # DuckDB SQL for the same results, used by the tests.

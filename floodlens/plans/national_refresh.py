@@ -3,7 +3,7 @@ rebuild the tract summaries and the all-state cost-change histograms.
 
 Each step writes its table before the next reads it, so a step that fails can
 be re-run on its own and every later step starts from stored data rather than a
-long lineage. The merge is in place and idempotent, so re-running the whole job
+long lineage. The merge is idempotent, so re-running the whole job
 after a stop gives the same tables.
 """
 
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodlens.config import output_path, table
-from floodlens.operators.buckets import write_bucketed
-from floodlens.plans.corrections import POLICY_BUCKETS, merge_into_table, read_policy_table
+from floodlens.plans.corrections import merge_into_table, read_policy_table, seed_policy_table
 from floodlens.plans.cost_study import cost_change_histogram_all_states
 from floodlens.plans.integrity import manifest_integrity_audit
 from floodlens.plans.rate_study import tract_rate_summary
@@ -29,9 +28,9 @@ def national_refresh(
     updates: DataFrame,
     out_dir: str,
 ) -> DataFrame:
-    """Run the refresh against a stored bucketed policy table; returns one row per output table."""
+    """Run the refresh against a stored policy table; returns one row per output table."""
     audit = write_parquet(manifest_integrity_audit(manifests, files), f"{out_dir}/download_audit")
-    merge_into_table(spark, policy_table, updates)
+    merge_into_table(policy_table, updates)
     policies = read_policy_table(spark, policy_table)
     summary = write_parquet(tract_rate_summary(policies), f"{out_dir}/tract_rate_summary")
     histograms = write_parquet(
@@ -50,7 +49,7 @@ def run_national_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a stored policy table from the published policies, then run the refresh."""
     root = output_path(spark, "national_refresh", data_dir)
     policy_table = f"{root}/policies"
-    write_bucketed(read_policies(spark, table(data_dir, "policies")), policy_table, "id", POLICY_BUCKETS)
+    seed_policy_table(read_policies(spark, table(data_dir, "policies")), policy_table)
     return national_refresh(
         spark,
         read_manifests(spark, table(data_dir, "manifests")),

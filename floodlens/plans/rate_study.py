@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodlens.config import output_path, table
 from floodlens.functions.policy import AVERAGE_COLUMNS, RATE_COLUMNS, all_zero_rates, april_year
@@ -27,6 +28,9 @@ from floodlens.sinks import write_parquet
 from floodlens.sources import read_policies
 
 GROUP_KEYS = ("censusTract", "FloodZoneType")
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in GROUP_KEYS] + [T.StructField(a, T.DoubleType()) for a in AVERAGE_COLUMNS]
+)
 
 
 def _rate_means() -> list:

@@ -3,43 +3,40 @@
 Each job reads Parquet files as they land in a folder, keeps its state and
 progress in a checkpoint folder, and updates a stored table per micro-batch, so
 a restart resumes where the last committed batch ended without reading a file
-twice. Stored tables are hash-bucketed and each batch rewrites only the buckets
-it touches; replaying a batch after a failure rewrites them to the same rows.
+twice. A batch appends the rows it changed and readers take the latest of each
+key, so replaying a batch after a failure changes nothing.
 
 No job uses a watermark: the feed's late rows must all count, so state is kept
-for every key seen (ids, updateSeq values, tract groups, hours). A state store
-on shared storage (RocksDB at scale) holds it.
+for every key seen, in small rows of one key each. Merging the feed needs no
+state at all: its stored changes decide who wins when the table is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from floodlens.config import output_path, table
-from floodlens.functions.policy import AVERAGE_COLUMNS
-from floodlens.operators.buckets import read_bucketed_or_empty, upsert_rows, write_bucketed
+from floodlens.operators.versioned import append_rows, current_rows
 from floodlens.plans.cohorts import cleaned_rate_cohort
-from floodlens.plans.corrections import POLICY_BUCKETS, apply_to_table, read_policy_table
+from floodlens.plans.corrections import (
+    append_changes,
+    latest_changes,
+    read_policy_table,
+    read_summary,
+    seed_policy_table,
+)
 from floodlens.plans.rate_study import GROUP_KEYS, _rate_means
-from floodlens.sources import POLICY_COLUMNS, POLICY_SCHEMA, UPDATE_SCHEMA, read_policies
-
-SUMMARY_BUCKETS = 16
-ARRIVAL_BUCKETS = 8
+from floodlens.sources import POLICY_SCHEMA, UPDATE_SCHEMA, read_policies
 
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in GROUP_KEYS]
-    + [T.StructField(a, T.DoubleType()) for a in AVERAGE_COLUMNS]
-)
+ARRIVAL_KEYS = ("window_start", "changeType", "id")
 ARRIVAL_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("changeType", T.StringType()),
+        T.StructField("id", T.StringType()),
         T.StructField("updates", T.LongType()),
-        T.StructField("ids", T.LongType()),
-        T.StructField("hour_key", T.StringType()),
     ]
 )
 
@@ -58,20 +55,12 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _persisted(batch: DataFrame, action) -> None:
-    batch.persist()
-    try:
-        action(batch)
-    finally:
-        batch.unpersist()
-
-
 def stream_tract_summary(stream: DataFrame, summary_path: str, checkpoint: str) -> None:
-    """Keep the tract rate summary current: each batch upserts the groups it changed."""
+    """Keep the tract rate summary current: each batch stores the groups it changed."""
     sums = cleaned_rate_cohort(stream).groupBy(*GROUP_KEYS).agg(*_rate_means())
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        _persisted(batch, lambda b: upsert_rows(b, summary_path, list(GROUP_KEYS), "censusTract", SUMMARY_BUCKETS))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, summary_path, batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(update), checkpoint)
 
@@ -81,24 +70,13 @@ def stream_policy_dedup(stream: DataFrame, table_path: str, checkpoint: str) ->
     _run(stream.dropDuplicates(["id"]).writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
 
 
-def stream_update_merge(updates: DataFrame, table_path: str, checkpoint: str, buckets: int = POLICY_BUCKETS) -> None:
-    """Apply the feed to the bucketed policy table as it arrives.
-
-    A streaming ``max_by`` keeps the winning change per id in state, so a change
-    that loses to one already applied never wins later, whenever it arrives.
-    """
-    cols = ["updateSeq", "recordedAt", "changeType", *POLICY_COLUMNS]
-    winners = (
-        updates.groupBy("id")
-        .agg(F.max_by(F.struct(*cols), F.struct("recordedAt", "updateSeq")).alias("w"))
-        .select("w.*")
-        .withColumn("changeType", F.lower("changeType"))
-    )
+def stream_update_merge(updates: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Merge the feed into the stored policy table as it arrives, in any order and split."""
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        _persisted(batch, lambda b: apply_to_table(b.sparkSession, table_path, b, buckets))
+        append_changes(latest_changes(batch), table_path)
 
-    _run(winners.writeStream.outputMode("update").foreachBatch(update), checkpoint)
+    _run(updates.writeStream.foreachBatch(update), checkpoint)
 
 
 def _hour(recorded: Column) -> Column:
@@ -107,29 +85,33 @@ def _hour(recorded: Column) -> Column:
 
 
 def stream_arrival_counts(updates: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Hourly counts by change type, late rows included; redeliveries count once."""
+    """Count the updates of each id per hour and change type, late rows included; redeliveries count once."""
     keyed = updates.dropDuplicates(["updateSeq"]).select(
         _hour(F.col("recordedAt")).alias("window_start"), F.lower("changeType").alias("changeType"), "id"
     )
-    counts = keyed.groupBy("window_start", "changeType").agg(
-        F.count(F.lit(1)).alias("updates"), F.collect_set("id").alias("id_set")
-    )
+    counts = keyed.groupBy(*ARRIVAL_KEYS).agg(F.count(F.lit(1)).alias("updates"))
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("window_start", "changeType", "updates", F.size("id_set").cast("long").alias("ids"))
-        rows = rows.withColumn("hour_key", F.date_format("window_start", "yyyy-MM-dd HH"))
-        _persisted(rows, lambda b: upsert_rows(b, table_path, ["window_start", "changeType"], "hour_key", ARRIVAL_BUCKETS))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, table_path, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(update), checkpoint)
 
 
+def read_arrival_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Updates and distinct ids per hour and change type."""
+    per_id = current_rows(spark, table_path, ARRIVAL_SCHEMA, ARRIVAL_KEYS)
+    return per_id.groupBy("window_start", "changeType").agg(
+        F.sum("updates").alias("updates"), F.count(F.lit(1)).alias("ids")
+    )
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 
 def run_stream_tract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_path(spark, "stream_tract_summary", data_dir)
     stream_tract_summary(stream_files(spark, table(data_dir, "policies"), POLICY_SCHEMA), f"{root}/summary", f"{root}/_checkpoint")
-    return read_bucketed_or_empty(spark, f"{root}/summary", SUMMARY_SCHEMA).drop("bucket")
+    return read_summary(spark, f"{root}/summary")
 
 
 def run_stream_policy_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +124,7 @@ def run_policy_update_stream_merge(spark: SparkSession, data_dir: str) -> DataFr
     """Seed the stored table from policies once, then stream the feed into it."""
     root = output_path(spark, "policy_update_stream_merge", data_dir)
     table_path = f"{root}/table"
-    try:
-        spark.read.parquet(table_path)
-    except AnalysisException:
-        write_bucketed(read_policies(spark, f"{data_dir.rstrip('/')}/policies.parquet"), table_path, "id", POLICY_BUCKETS)
+    seed_policy_table(read_policies(spark, table(data_dir, "policies")), table_path)
     stream_update_merge(stream_files(spark, table(data_dir, "policy_updates"), UPDATE_SCHEMA), table_path, f"{root}/_checkpoint")
     return read_policy_table(spark, table_path)
 
@@ -153,9 +132,7 @@ def run_policy_update_stream_merge(spark: SparkSession, data_dir: str) -> DataFr
 def run_update_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_path(spark, "update_arrival_counts", data_dir)
     stream_arrival_counts(stream_files(spark, table(data_dir, "policy_updates"), UPDATE_SCHEMA), f"{root}/table", f"{root}/_checkpoint")
-    return read_bucketed_or_empty(spark, f"{root}/table", ARRIVAL_SCHEMA).select(
-        "window_start", "changeType", "updates", "ids"
-    )
+    return read_arrival_counts(spark, f"{root}/table")
 
 
 # DuckDB SQL for the final state of each stream, used by the tests.

@@ -47,7 +47,7 @@ def test_stream_summary_survives_restart(spark, odd_dir, folders):
     jobs.stream_tract_summary(jobs.stream_files(spark, landing, POLICY_SCHEMA, max_files=1), summary, checkpoint)
     _land(paths, landing, 4)
     jobs.stream_tract_summary(jobs.stream_files(spark, landing, POLICY_SCHEMA, max_files=1), summary, checkpoint)
-    got = jobs.read_bucketed_or_empty(spark, summary, jobs.SUMMARY_SCHEMA).drop("bucket")
+    got = cr.read_summary(spark, summary)
     assert_same(got, duck(odd_dir), rs.TRACT_RATE_SUMMARY_SQL)
 
 
@@ -70,7 +70,7 @@ def test_stream_merge_equals_batch_merge(spark, odd_dir, folders):
     updates = read_policy_updates(spark, f"{odd_dir}/policy_updates.parquet")
     paths = _split(updates, staged, 4, seed=11)
     table = f"{root}/table"
-    jobs.write_bucketed(policies, table, "id", cr.POLICY_BUCKETS)
+    cr.seed_policy_table(policies, table)
     _land(paths, landing, 2)
     jobs.stream_update_merge(jobs.stream_files(spark, landing, UPDATE_SCHEMA, max_files=1), table, f"{root}/cp")
     _land(paths, landing, 4)
@@ -88,7 +88,7 @@ def test_arrival_counts_match_batch(spark, odd_dir, folders):
     for upto in (1, 3):
         _land(paths, landing, upto)
         jobs.stream_arrival_counts(jobs.stream_files(spark, landing, UPDATE_SCHEMA), f"{root}/t", f"{root}/cp")
-    got = jobs.read_bucketed_or_empty(spark, f"{root}/t", jobs.ARRIVAL_SCHEMA).select("window_start", "changeType", "updates", "ids")
+    got = jobs.read_arrival_counts(spark, f"{root}/t")
     assert_same(got, duck(odd_dir), ARRIVAL_SQL)
 
 
