@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodlens.config import output_path, table
+from floodlens.config import cut_lineage, output_path, table
 from floodlens.functions.policy import capped_change_ratio, flood_zone_type, is_finite
 from floodlens.operators.histogram import equal_width_histogram
 from floodlens.plans.cohorts import renewal_cohort
@@ -31,7 +31,7 @@ CAP = 2.0
 def _years(policies: DataFrame, states: Sequence[str] | None, years: Sequence[int]) -> DataFrame:
     cohort = renewal_cohort(policies, states)
     return cohort.where(F.col("YearsSinceMarch2021").isin(0, *years)).select(
-        *PAIR_KEYS, F.col("YearsSinceMarch2021").alias("yr"), "policyCost", "ratedFloodZone"
+        *PAIR_KEYS, F.col("YearsSinceMarch2021").alias("yr"), "policyCost", "ratedFloodZone", "occupancyType"
     )
 
 
@@ -62,11 +62,11 @@ def weighted_pairs(
 ) -> DataFrame:
     """Pairs of distinct (key, year, cost) rows, each with ``weight`` = m * n.
 
-    ``base_extra`` names derived columns of the year-0 row to keep (e.g. the zone).
+    ``base_extra`` names columns of the year-0 row to keep: FloodZoneType, occupancyType.
     """
     rows = _years(policies, states, years)
-    extra = {"FloodZoneType": flood_zone_type("ratedFloodZone")}
-    rows = rows.withColumns({c: extra[c] for c in base_extra})
+    if "FloodZoneType" in base_extra:
+        rows = rows.withColumn("FloodZoneType", flood_zone_type("ratedFloodZone"))
     base = (
         rows.where(F.col("yr") == 0)
         .groupBy(*PAIR_KEYS, *base_extra, F.col("policyCost").alias("cost_base"))
@@ -77,11 +77,15 @@ def weighted_pairs(
         .groupBy(*PAIR_KEYS, F.col("yr").alias("policy_year"), F.col("policyCost").alias("cost_later"))
         .agg(F.count(F.lit(1)).alias("w_later"))
     )
+    return _joined_costs(base, later, [*base_extra, "policy_year"])
+
+
+def _joined_costs(base: DataFrame, later: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Earlier and later costs of each key, weighted by how many pairs of rows have them."""
     pairs = base.join(later, list(PAIR_KEYS), "inner")
     return pairs.select(
         *PAIR_KEYS,
-        *base_extra,
-        "policy_year",
+        *kept,
         "cost_base",
         "cost_later",
         (F.col("w_base") * F.col("w_later")).alias("weight"),
@@ -142,17 +146,22 @@ def _with_years(df: DataFrame, years: Sequence[int]) -> DataFrame:
     return df.withColumn("policy_year", F.explode(F.array(*[F.lit(int(y)) for y in years])))
 
 
+def _ratio_weights(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Distinct ratios of each group with their number of pairs, stored so that the pairs are joined once."""
+    return cut_lineage(pairs.groupBy(*groups, "change_ratio").agg(F.sum("weight").alias("weight")))
+
+
 def cost_change_histogram(policies: DataFrame, state: str = "FL", years: Sequence[int] = LATER_YEARS, bins: int = 100) -> DataFrame:
-    pairs = weighted_pairs(policies, [state], years)
+    ratios = _ratio_weights(weighted_pairs(policies, [state], years), ["policy_year"])
     domain = policies.sparkSession.range(1).select(F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("policy_year"))
-    return equal_width_histogram(pairs, ["policy_year"], "change_ratio", bins, weight_col="weight", domain=domain)
+    return equal_width_histogram(ratios, ["policy_year"], "change_ratio", bins, weight_col="weight", domain=domain)
 
 
 def cost_change_histogram_all_states(policies: DataFrame, years: Sequence[int] = LATER_YEARS, bins: int = 100) -> DataFrame:
     states = renewal_cohort(policies, None).select("propertyState").distinct()
     domain = _with_years(states, years)
-    pairs = weighted_pairs(policies, None, years)
-    return equal_width_histogram(pairs, ["propertyState", "policy_year"], "change_ratio", bins, weight_col="weight", domain=domain)
+    ratios = _ratio_weights(weighted_pairs(policies, None, years), ["propertyState", "policy_year"])
+    return equal_width_histogram(ratios, ["propertyState", "policy_year"], "change_ratio", bins, weight_col="weight", domain=domain)
 
 
 def renewal_match_rates(policies: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
@@ -178,16 +187,47 @@ def renewal_match_rates(policies: DataFrame, years: Sequence[int] = LATER_YEARS)
     )
 
 
+def _cost_change_report(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _agg(pairs, keys, ["pairs", "ratios", "finite", "finite_sum", "capped", "decrease"]).select(
+        *keys,
+        "pairs",
+        "ratios",
+        _ratio("finite_sum", "finite").alias("mean_ratio"),
+        _ratio("capped", "ratios").alias("share_capped"),
+        _ratio("decrease", "ratios").alias("share_decrease"),
+    )
+
+
 def cost_change_state_report(policies: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
-    agg = _agg(weighted_pairs(policies, None, years), ["propertyState", "policy_year"], ["pairs", "ratios", "finite", "finite_sum", "capped", "decrease"])
-    return agg.select(
+    return _cost_change_report(weighted_pairs(policies, None, years), ["propertyState", "policy_year"])
+
+
+def cost_change_by_occupancy(policies: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
+    """The state report split by the occupancy type of the year-0 policy."""
+    pairs = weighted_pairs(policies, None, years, base_extra=("occupancyType",))
+    return _cost_change_report(pairs, ["propertyState", "occupancyType", "policy_year"])
+
+
+def cost_change_baseline(policies: DataFrame) -> DataFrame:
+    """Year 0 paired with itself: the change that comes only from properties sharing a pairing key."""
+    costs = _years(policies, None, ()).groupBy(*PAIR_KEYS, "policyCost").agg(F.count(F.lit(1)).alias("n"))
+    base = costs.select(*PAIR_KEYS, F.col("policyCost").alias("cost_base"), F.col("n").alias("w_base"))
+    later = costs.select(*PAIR_KEYS, F.col("policyCost").alias("cost_later"), F.col("n").alias("w_later"))
+    pairs = _joined_costs(base, later)
+    stats = _weighted_stats()
+    changed = F.coalesce(_wsum(F.col("change_ratio") != 0), F.lit(0)).cast("long")
+    agg = pairs.groupBy("propertyState").agg(
+        *[stats[s].alias(s) for s in ("pairs", "ratios", "finite", "finite_sum", "capped")], changed.alias("changed")
+    )
+    rows = costs.groupBy("propertyState").agg(F.sum("n").alias("base_rows"))
+    return rows.join(agg, "propertyState").select(
         "propertyState",
-        "policy_year",
+        "base_rows",
         "pairs",
         "ratios",
+        "changed",
         _ratio("finite_sum", "finite").alias("mean_ratio"),
         _ratio("capped", "ratios").alias("share_capped"),
-        _ratio("decrease", "ratios").alias("share_decrease"),
     )
 
 
@@ -286,6 +326,14 @@ def run_cost_change_state_report(spark, data_dir):
     return cost_change_state_report(_policies(spark, data_dir))
 
 
+def run_cost_change_by_occupancy(spark, data_dir):
+    return cost_change_by_occupancy(_policies(spark, data_dir))
+
+
+def run_cost_change_baseline(spark, data_dir):
+    return cost_change_baseline(_policies(spark, data_dir))
+
+
 def run_tract_cost_change_summary(spark, data_dir):
     return tract_cost_change_summary(_policies(spark, data_dir))
 
@@ -331,7 +379,7 @@ def _pairs_sql(state_filter: str, years: Sequence[int]) -> str:
     for k in years:
         parts.append(
             f"""SELECT a.propertyState, {k} AS policy_year, a.censusTract, a.originalNBDate,
-  a.policyCost AS o, b.policyCost AS n, a.FloodZoneType AS FloodZoneType
+  a.policyCost AS o, b.policyCost AS n, a.FloodZoneType AS FloodZoneType, a.occupancyType AS occupancyType
 FROM (SELECT *, {_ZONE_SQL} AS FloodZoneType FROM c WHERE YearsSinceMarch2021 = 0) a
 JOIN (SELECT * FROM c WHERE YearsSinceMarch2021 = {k}) b
   ON a.propertyState = b.propertyState AND a.censusTract = b.censusTract AND a.originalNBDate = b.originalNBDate"""
@@ -417,14 +465,31 @@ SELECT dom.propertyState, dom.policy_year,
 FROM dom
 """
 
-COST_CHANGE_STATE_REPORT_SQL = (
-    _pairs_sql(_ALL, LATER_YEARS)
-    + f"""
-SELECT propertyState, policy_year, count(*) AS pairs, count(r) AS ratios,
+
+
+def _report_sql(keys: str) -> str:
+    return (
+        _pairs_sql(_ALL, LATER_YEARS)
+        + f"""
+SELECT {keys}, count(*) AS pairs, count(r) AS ratios,
   avg(r) FILTER (WHERE {_FINITE}) AS mean_ratio,
   CASE WHEN count(r) > 0 THEN (count(*) FILTER (WHERE r = 2.0))::DOUBLE / count(r) END AS share_capped,
   CASE WHEN count(r) > 0 THEN (count(*) FILTER (WHERE r < 0))::DOUBLE / count(r) END AS share_decrease
-FROM p GROUP BY propertyState, policy_year"""
+FROM p GROUP BY {keys}"""
+    )
+
+
+COST_CHANGE_STATE_REPORT_SQL = _report_sql("propertyState, policy_year")
+COST_CHANGE_BY_OCCUPANCY_SQL = _report_sql("propertyState, occupancyType, policy_year")
+
+COST_CHANGE_BASELINE_SQL = (
+    _pairs_sql(_ALL, (0,))
+    + f"""
+SELECT propertyState, (SELECT count(*) FROM c WHERE YearsSinceMarch2021 = 0 AND c.propertyState = p.propertyState) AS base_rows,
+  count(*) AS pairs, count(r) AS ratios, count(*) FILTER (WHERE r <> 0) AS changed,
+  avg(r) FILTER (WHERE {_FINITE}) AS mean_ratio,
+  CASE WHEN count(r) > 0 THEN (count(*) FILTER (WHERE r = 2.0))::DOUBLE / count(r) END AS share_capped
+FROM p GROUP BY propertyState"""
 )
 
 TRACT_COST_CHANGE_SUMMARY_SQL = (

@@ -22,6 +22,8 @@ CASES = [
     ("cost_change_histogram_all_states", cs.cost_change_histogram_all_states, cs.COST_CHANGE_HISTOGRAM_ALL_STATES_SQL),
     ("renewal_match_rates", cs.renewal_match_rates, cs.RENEWAL_MATCH_RATES_SQL),
     ("cost_change_state_report", cs.cost_change_state_report, cs.COST_CHANGE_STATE_REPORT_SQL),
+    ("cost_change_by_occupancy", cs.cost_change_by_occupancy, cs.COST_CHANGE_BY_OCCUPANCY_SQL),
+    ("cost_change_baseline", cs.cost_change_baseline, cs.COST_CHANGE_BASELINE_SQL),
     ("tract_cost_change_summary", cs.tract_cost_change_summary, cs.TRACT_COST_CHANGE_SUMMARY_SQL),
     ("cost_change_by_zone", cs.cost_change_by_zone, cs.COST_CHANGE_BY_ZONE_SQL),
     ("top_tracts_by_cost_increase", cs.top_tracts_by_cost_increase, cs.TOP_TRACTS_BY_COST_INCREASE_SQL),

@@ -1,6 +1,9 @@
+import csv
 import html as htmllib
+import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,14 +120,48 @@ def test_render_then_extract_round_trip(table):
 
 def test_conversion_writes_one_output_per_page(spark, sf0001, tmp_path):
     pages = spark.read.parquet(f"{sf0001}/dictionary_pages.parquet")
-    report = dc.dictionary_conversion(spark, pages, str(tmp_path)).collect()
-    ok = [r for r in report if r.status == "ok" and r.n_rows]
-    assert ok
-    for r in ok:
-        back = spark.read.parquet(f"{tmp_path}/parquet/stem={r.stem}")
-        assert back.count() == r.n_rows and len(back.columns) == r.n_cols
-        csv = spark.read.option("header", True).csv(f"{tmp_path}/csv/stem={r.stem}")
-        assert csv.count() == r.n_rows
+    result = dc.dictionary_conversion(spark, pages, str(tmp_path))
+    assert result.columns == ["path", "stem", "status", "n_rows", "n_cols"]
+    report = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert len(report) == dc.document_scan(pages).where("in_scope").count()
+    for r in report:
+        if r.status != "ok":
+            assert (r.n_rows, r.n_cols, r.parquet_file, r.csv_file) == (None,) * 4
+            continue
+        back = pq.read_table(r.parquet_file)
+        assert (back.num_rows, back.num_columns) == (r.n_rows, r.n_cols)
+        assert os.path.basename(r.parquet_file) == f"{r.stem}.parquet"
+        with open(r.csv_file, newline="") as f:
+            assert sum(1 for _ in csv.reader(f)) == r.n_rows + 1
+
+
+def test_conversion_of_odd_pages_and_later_runs(spark, tmp_path):
+    # Made-up pages: awkward column names, a number beyond 64 bits, a table without rows.
+    pages = {
+        "names": "<table><tr><th>Stem<th>Id<th>ID<tr><td><b>Name</b> a<td>1,200<td>True</table>",
+        "long": f"<table><tr><th>n<tr><td>{'9' * 24}<tr><td>N/A</table>",
+        "bare": "<table><thead><tr><th>a<th>b</thead></table>",
+        "none": "<p>no table",
+        "lost": "<table><tr><th>a<tr><td>x</table>",
+    }
+
+    def convert(found):
+        rows = [(f"/data/dictionaries/{stem}.html", html, None) for stem, html in found.items()]
+        frame = spark.createDataFrame(rows, "path string, html string, modificationTime timestamp_ntz")
+        dc.dictionary_conversion(spark, frame, str(tmp_path))
+        return {r.stem: r for r in spark.read.parquet(f"{tmp_path}/report").collect()}
+
+    first = convert(pages)
+    assert {stem: r.status for stem, r in first.items()} == {"names": "ok", "long": "ok", "bare": "ok", "none": "no_table", "lost": "ok"}
+    names = pq.read_table(first["names"].parquet_file)
+    assert names.column_names == ["Stem", "Id", "ID"]
+    assert [c.to_pylist() for c in names.columns] == [["a"], [1200], [True]]
+    assert open(first["names"].csv_file).read() == "Stem,Id,ID\na,1200,True\n"
+    assert pq.read_table(first["long"].parquet_file)["n"].to_pylist() == [1e24, None]
+    assert pq.read_table(first["bare"].parquet_file).column_names == ["a", "b"]
+    second = convert(pages | {"lost": "<p>table removed"})
+    assert second["lost"].status == "no_table" and second["lost"].parquet_file is None
+    assert not os.path.exists(os.path.join(os.path.dirname(second["names"].parquet_file), "lost.parquet"))
 
 
 def test_tables_of_irregular_pages():
