@@ -10,12 +10,14 @@ task; adaptive execution broadcasts the aggregate at run time when it is small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodlens.config import output_path, table
-from floodlens.functions.policy import AVERAGE_COLUMNS, RATE_COLUMNS, all_zero_rates, april_year
+from floodlens.functions.policy import AVERAGE_COLUMNS, RATE_COLUMNS, all_zero_rates, april_year, blanked_rates
 from floodlens.plans.cohorts import (
     _and,
     clean_rates,
@@ -59,15 +61,47 @@ def subsidy_counts(policies: DataFrame) -> DataFrame:
     return rate_cohort(policies).groupBy("subsidizedRateType").count().orderBy("subsidizedRateType")
 
 
-def tract_coverage_counts(policies: DataFrame) -> DataFrame:
-    rows = with_flood_zone_type(rate_cohort(policies))
-    return rows.groupBy(*GROUP_KEYS).agg(
+def _coverage() -> list:
+    return [
         F.count(F.lit(1)).alias("policy_rows"),
         F.sum("policyCount").cast("long").alias("policies"),
         F.sum("totalBuildingInsuranceCoverage").cast("long").alias("building_coverage"),
         F.sum("totalContentsInsuranceCoverage").cast("long").alias("contents_coverage"),
         F.count(F.when(F.col("totalContentsInsuranceCoverage") > 0, 1)).alias("contents_rows"),
+    ]
+
+
+def tract_coverage_counts(policies: DataFrame) -> DataFrame:
+    return with_flood_zone_type(rate_cohort(policies)).groupBy(*GROUP_KEYS).agg(*_coverage())
+
+
+def tract_coverage_by_year(policies: DataFrame) -> DataFrame:
+    """The coverage counts of every April-to-March year."""
+    rows = policies.where(_and([F.col("policyEffectiveDate").isNotNull(), *rate_filters(None)]))
+    return with_flood_zone_type(rows).groupBy(april_year().alias("startYear"), *GROUP_KEYS).agg(*_coverage())
+
+
+# Rates set to null on all-zero rows, by the name of the choice.
+BLANKING_CHOICES = {"none": (), "building": RATE_COLUMNS[:2], "contents": RATE_COLUMNS[2:], "all": RATE_COLUMNS}
+
+
+def tract_rate_blanking_choices(policies: DataFrame) -> DataFrame:
+    """The tract rate summary under each choice of rates to blank, from one aggregation of both kinds of mean."""
+    rows = with_flood_zone_type(rate_cohort(policies))
+    blanked = blanked_rates()
+    means = rows.groupBy(*GROUP_KEYS).agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"raw_{c}") for c in RATE_COLUMNS],
+        *[F.avg(blanked[c].cast("double")).alias(f"blanked_{c}") for c in RATE_COLUMNS],
     )
+    choices = [
+        F.struct(
+            F.lit(name).alias("blanked"),
+            *[F.col(f"{'blanked' if c in chosen else 'raw'}_{c}").alias(a) for c, a in zip(RATE_COLUMNS, AVERAGE_COLUMNS)],
+        )
+        for name, chosen in BLANKING_CHOICES.items()
+    ]
+    exploded = means.select(*GROUP_KEYS, F.explode(F.array(*choices)).alias("choice"))
+    return exploded.select("choice.blanked", *GROUP_KEYS, *[f"choice.{a}" for a in AVERAGE_COLUMNS])
 
 
 def tract_rate_medians(policies: DataFrame) -> DataFrame:
@@ -154,6 +188,14 @@ def run_tract_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tract_coverage_counts(read_policies(spark, table(data_dir, "policies")))
 
 
+def run_tract_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tract_coverage_by_year(read_policies(spark, table(data_dir, "policies")))
+
+
+def run_tract_rate_blanking_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tract_rate_blanking_choices(read_policies(spark, table(data_dir, "policies")))
+
+
 def run_tract_rate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return tract_rate_medians(read_policies(spark, table(data_dir, "policies")))
 
@@ -252,6 +294,29 @@ SELECT censusTract, {_ZONE_SQL} AS FloodZoneType,
 FROM ({RATE_COHORT_SQL}) GROUP BY ALL
 """
 
+TRACT_COVERAGE_BY_YEAR_SQL = f"""
+SELECT CAST(year(policyEffectiveDate - INTERVAL 3 MONTH) AS INTEGER) AS startYear, censusTract, {_ZONE_SQL} AS FloodZoneType,
+  count(*) AS policy_rows,
+  CAST(sum(policyCount) AS BIGINT) AS policies,
+  CAST(sum(totalBuildingInsuranceCoverage) AS BIGINT) AS building_coverage,
+  CAST(sum(totalContentsInsuranceCoverage) AS BIGINT) AS contents_coverage,
+  count(*) FILTER (WHERE totalContentsInsuranceCoverage > 0) AS contents_rows
+FROM policies WHERE policyEffectiveDate IS NOT NULL AND occupancyType IN (1, 11) AND rateMethod <> 'RatingEngine'
+  AND censusTract <> '' AND ratedFloodZone <> '' AND subsidizedRateType IN ('N', 'P') GROUP BY ALL
+"""
+
+
+def _blanking_sql(name: str, chosen: Sequence[str]) -> str:
+    means = [
+        f"avg(CASE WHEN {str(c in chosen).upper()} AND {_ZERO_SQL} THEN NULL ELSE CAST({c} AS DOUBLE) END) AS {a}"
+        for c, a in zip(RATE_COLUMNS, AVERAGE_COLUMNS)
+    ]
+    return f"""SELECT '{name}' AS blanked, censusTract, {_ZONE_SQL} AS FloodZoneType, {", ".join(means)}
+FROM ({RATE_COHORT_SQL}) GROUP BY ALL"""
+
+
+TRACT_RATE_BLANKING_CHOICES_SQL = " UNION ALL ".join(_blanking_sql(*choice) for choice in BLANKING_CHOICES.items())
+
 TRACT_RATE_MEDIANS_SQL = f"""
 SELECT censusTract, FloodZoneType,
   median(CAST(basicBuildingRate AS DOUBLE)) AS MedianBasicBuildingRate,

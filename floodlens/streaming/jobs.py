@@ -46,7 +46,8 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    # File streams take a plain path for a folder; a pattern (here one that matches this path alone) may be a file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_writer, checkpoint: str) -> None:

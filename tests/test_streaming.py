@@ -97,3 +97,8 @@ def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
         read(spark, f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_same(jobs.run_stream_tract_summary(spark, str(tmp_path)), duck(odd_dir), rs.TRACT_RATE_SUMMARY_SQL)
     assert_same(jobs.run_update_arrival_counts(spark, str(tmp_path)), duck(odd_dir), ARRIVAL_SQL)
+
+
+def test_streams_read_tables_stored_as_files(spark, odd_dir):
+    assert_same(jobs.run_policy_update_stream_merge(spark, odd_dir), duck(odd_dir), cr.POLICY_UPDATE_MERGE_SQL)
+    assert_same(jobs.run_update_arrival_counts(spark, odd_dir), duck(odd_dir), ARRIVAL_SQL)
