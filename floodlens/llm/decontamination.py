@@ -1,9 +1,10 @@
 """Finding benchmark passages in training texts, with some words substituted.
 
 Spaced seeds make the candidates: fixed masks pick some of the words in a short span
-and ignore the others, so a hit survives a substitution at an ignored position. Around
-each hit the texts are aligned word by word, and an overlap counts when most of its
-words agree. Case and punctuation don't matter.
+and ignore the others, so a hit survives a substitution at an ignored position. The
+masks are light enough that every overlap with the required agreement leaves a hit.
+Around each hit the texts are aligned word by word, and an overlap counts when most of
+its words agree. Case and punctuation don't matter.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from floodlens.config import table
 from floodlens.llm.words import Words, mix, split_words
 
-# Positions read (1) and ignored (0) by each seed.
-SEEDS = ("11111111", "1101100110101", "101101110011")
+# Positions read (1) and ignored (0) by each seed. However the substitutions that
+# LEAST_AGREEMENT allows are placed, one of the seeds reads only agreeing words.
+SEEDS = ("1111", "11101")
 # An overlap is this many words of an item, or the whole item if it is shorter.
 OVERLAP_WORDS = 20
 LEAST_AGREEMENT = 0.8
+# Shorter items are everyday phrases and are not searched for.
+LEAST_ITEM_WORDS = 8
 # Benchmark items searched for in one pass over the texts.
 BLOCK_ITEMS = 50_000
 _FILTER_BITS = 1 << 22
@@ -91,7 +95,7 @@ class BenchmarkIndex:
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             span = min(OVERLAP_WORDS, len(passage))
             first, last = max(0, -shift), min(len(passage), len(own) - shift)
-            if last - first < span:
+            if last - first < max(span, LEAST_ITEM_WORDS):
                 continue
             sums = np.append(0, np.cumsum(passage[first:last] == own[first + shift : last + shift]))
             windows = sums[span:] - sums[:-span]

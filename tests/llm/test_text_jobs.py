@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +173,15 @@ def test_benchmark_overlaps_tolerate_substitutions(spark):
     assert docs.where(F.size(decontamination.benchmark_overlaps(F.col("text"), items.where("false"))) > 0).count() == 0
 
 
+@pytest.mark.parametrize(("length", "changed"), [(8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (14, 2), (15, 3), (19, 3), (20, 4)])
+def test_benchmark_overlap_is_found_wherever_words_are_substituted(length, changed):
+    item = [f"w{i}" for i in range(length)]
+    texts = [" ".join(["a", *("other" if i in places else word for i, word in enumerate(item)), "b"]) for places in combinations(range(length), changed)]
+    index = decontamination.BenchmarkIndex([1], [" ".join(item)])
+    found = [overlap for words in split_words(pa.array(texts), plain=True) for overlap in index.overlaps(words).values()]
+    assert found == [{0: (1, length, length - changed)}] * len(texts)
+
+
 def test_page_text_drops_furniture_and_lines_of_neighbours(spark):
     def page(k):
         return f"<body><div>Our site</div><div class=ad>Buy</div><div>Own &lt;{k}&gt;<br>text</div><p>All rights<script>x()</script>"
