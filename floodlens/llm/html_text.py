@@ -6,7 +6,8 @@ What a page has outside its article element may still be site furniture without
 such name. Each page is therefore compared with the pages next to it by URL path
 within the host: their text lines are aligned by longest common subsequence, and
 lines outside the article that both have are deleted. Lines inside an article stay,
-because copies of one article may be neighbours.
+because copies of one article may be neighbours. Pages whose whole text is equal count
+as one page, so that copies don't delete each other's text.
 """
 
 from __future__ import annotations
@@ -118,14 +119,16 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of each page's lines outside articles."""
+    """A hash of each page's whole text, and the hashes of its lines outside articles."""
     for batch in batches:
-        lines = [
-            [xxhash.xxh64_intdigest(text) - (1 << 63) for text, article in page_blocks(html.as_py()) if not article]
-            for html in batch[3]
-        ]
+        wholes, lines = [], []
+        for html in batch[3]:
+            blocks = page_blocks(html.as_py())
+            wholes.append(xxhash.xxh64_intdigest("\n".join(text for text, _ in blocks)) - (1 << 63))
+            lines.append([xxhash.xxh64_intdigest(text) - (1 << 63) for text, article in blocks if not article])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(lines, pa.list_(pa.int64()))], names=["page", "host", "path", "lines"]
+            [*batch.columns[:3], pa.array(wholes, pa.int64()), pa.array(lines, pa.list_(pa.int64()))],
+            names=["page", "host", "path", "whole", "lines"],
         )
 
 
@@ -138,37 +141,41 @@ def _shared_lines(own: list[int], other: list[int]) -> set[int]:
 def furniture_lines(pages: DataFrame) -> DataFrame:
     """(page, places of lines outside the article that a neighbour by URL shares), where there are any.
 
-    Pages are ranked by host and path over all partitions, so a host of any size is
-    spread over many tasks, and each page meets exactly the pages before and after it.
+    Each distinct text of a host is ranked once, by host and its first path, over all
+    partitions. So a host of any size is spread over many tasks, and a text meets
+    exactly the texts before and after it. All pages with the text get the result.
     """
     host, path = _host_and_path(F.col("url"))
     parsed = pages.select("page", host.alias("host"), path.alias("path"), "html").mapInArrow(
-        _line_hashes, "page long, host string, path string, lines array<long>"
+        _line_hashes, "page long, host string, path string, whole long, lines array<long>"
     )
-    # Pages that are all article have nothing to compare. Stored, as ordering reads its input twice.
-    outside = store(parsed.where(F.size("lines") > 0), "lines-outside")
-    ordered = outside.repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page")
+    # Pages that are all article have nothing to compare. Stored, as it is read again for the copies.
+    outside = store(parsed.where(F.size("lines") > 0).withColumn("copies", F.xxhash64("host", "whole", "lines")), "lines-outside")
+    # Stored, as ordering reads its input twice.
+    distinct = store(outside.groupBy("copies", "host", "lines").agg(F.min("path").alias("path")), "distinct-pages")
+    ordered = distinct.repartitionByRange("host", "path", "copies").sortWithinPartitions("host", "path", "copies")
     low = F.monotonically_increasing_id()
-    placed = store(ordered.select("page", "host", "lines", F.shiftright(low, 33).alias("part"), low.bitwiseAND(F.lit((1 << 33) - 1)).alias("at")), "page-lines")
+    placed = store(ordered.select("copies", "host", "lines", F.shiftright(low, 33).alias("part"), low.bitwiseAND(F.lit((1 << 33) - 1)).alias("at")), "page-lines")
     sizes = {row.part: row.n for row in placed.groupBy("part").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return placed.select("page", F.array().cast("array<int>").alias("shared"))
+        return outside.select("page", F.array().cast("array<int>").alias("shared"))
     firsts, before = [], 0
     for part in sorted(sizes):
         firsts.append((part, before))
         before += sizes[part]
     starts = store(placed.sparkSession.createDataFrame(firsts, "part long, first long"), "page-ranks")
-    ranked = placed.join(starts, "part").select("page", "host", "lines", (F.col("first") + F.col("at")).alias("rank"))
+    ranked = placed.join(starts, "part").select("copies", "host", "lines", (F.col("first") + F.col("at")).alias("rank"))
     sides = ranked.select(F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank"), F.col("host").alias("near_host"), F.col("lines").alias("near"))
-    pairs = ranked.join(sides, "rank").where(F.col("host") == F.col("near_host")).select("page", "lines", "near")
+    pairs = ranked.join(sides, "rank").where(F.col("host") == F.col("near_host")).select("copies", "lines", "near")
 
     @F.arrow_udf("array<int>")
     def shared(own: pa.Array, near: pa.Array) -> pa.Array:
         rows = [sorted(_shared_lines(a, b)) for a, b in zip(own.to_pylist(), near.to_pylist())]
         return pa.array(rows, pa.list_(pa.int32()))
 
-    found = pairs.select("page", shared("lines", "near").alias("shared")).where(F.size("shared") > 0)
-    return found.groupBy("page").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
+    found = pairs.select("copies", shared("lines", "near").alias("shared")).where(F.size("shared") > 0)
+    merged = store(found.groupBy("copies").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")), "shared-lines")
+    return outside.select("page", "copies").distinct().join(merged, "copies").select("page", "shared")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

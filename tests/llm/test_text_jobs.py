@@ -193,6 +193,17 @@ def test_page_text_drops_furniture_and_lines_of_neighbours(spark):
     assert found == sorted([(k, f"Own <{k}> text") for k in range(30)] + [(90, ""), (91, "T\none two\nthree"), (91, "alone")])
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Our site</div><p>{}</p><p>All rights</p>"
+    rows = [(1, "http://a.org/x?s=1", page.format("one")), (2, "http://a.org/x?s=2", page.format("one")), (2, "http://a.org/x?s=2", page.format("one"))]
+    rows += [(3, "http://a.org/y", page.format("two")), (4, "http://b.org/x?s=1", "<p>alone"), (5, "http://b.org/x?s=2", "<p>alone")]
+    # Equal lines around different articles are furniture, not copies.
+    rows += [(k, f"http://c.org/{k}", f"<div>Our site</div><article>{k}</article>") for k in (6, 7)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = [(1, "one"), (2, "one"), (2, "one"), (3, "two"), (4, "alone"), (5, "alone"), (6, "6"), (7, "7")]
+    assert sorted((row.page_id, row.text) for row in found) == expected
+
+
 # Invented addresses and numbers in reserved ranges.
 PRIVATE = [
     "mail a.b@c.example.org, or 192.0.2.7 and 300.1.1.1", "card 4111 1111 1111 1111-", "call +1 (017) 555-0113 now", "@x.y a@b@c.d",
