@@ -26,7 +26,7 @@ REPEAT_WINDOW = 5
 RATIO_BANDS = ((256, 0.0, 3.0), (1024, 1.0, 3.5), (8192, 1.35, 4.0), (65536, 1.4, 5.0), (float("inf"), 1.4, 6.0))
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.4, 4.0)
-# A text is rejected when more than this share of its full chunks is outside the band.
+# A text is rejected when more than this share of its chunks is outside the band.
 MOST_BAD_CHUNKS = 0.25
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -67,7 +67,10 @@ def in_bands(text: str | None, compressor: zstandard.ZstdCompressor) -> bool:
     least, most = next(band[1:] for band in RATIO_BANDS if len(data) < band[0])
     if not least <= ratio <= most:
         return False
-    starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    starts = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    # The end is a full chunk too, which may overlap the one before. A text shorter than a chunk was measured as a whole.
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
     ratios = [CHUNK_BYTES / len(compressor.compress(data[at : at + CHUNK_BYTES])) for at in starts]
     bad = sum(not CHUNK_BAND[0] <= ratio <= CHUNK_BAND[1] for ratio in ratios)
     return bad <= MOST_BAD_CHUNKS * len(ratios)

@@ -157,6 +157,9 @@ def test_compression_bands_reject_repeats_and_noise():
     assert quality_rules.in_bands(prose(8, 900), compressor) and quality_rules.in_bands("", compressor)
     assert not quality_rules.in_bands((prose(8, 40) + "\n") * 60, compressor)
     assert not quality_rules.in_bands(noise, compressor)
+    # Encoded data is noticed at either end.
+    text = prose(8, 900)[:4096]
+    assert not quality_rules.in_bands(text + noise[:4000], compressor) and not quality_rules.in_bands(noise[:4096] + text[:4000], compressor)
 
 
 def test_benchmark_overlaps_tolerate_substitutions(spark):
