@@ -176,7 +176,8 @@ def fit_candidates(docs: DataFrame, most_texts: int = TRAINING_TEXTS) -> Boosted
     """Fit the trees on up to ``most_texts`` of the texts; None if they hold no personal data to learn from."""
     total = docs.count()
     share = min(1.0, most_texts / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Copies of a text are chosen together, and must not outweigh the others.
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text").distinct()
 
     @F.arrow_udf("array<struct<features: array<double>, label: int>>")
     def rows(texts: pa.Array) -> pa.Array:

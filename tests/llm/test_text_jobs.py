@@ -233,6 +233,16 @@ def test_disguised_personal_data_is_learned(spark):
     assert personal_data.fit_candidates(spark.createDataFrame([], "text string")) is None
 
 
+def test_copies_add_nothing_to_training(spark, monkeypatch):
+    # Made-up addresses.
+    rows = [(f"{prose(k, 5)} write to u{k}@mail.example.com",) for k in range(9)]
+    sizes = []
+    monkeypatch.setattr(personal_data.BoostedTrees, "fit", lambda self, features, labels: sizes.append(len(labels)))
+    for texts in (rows, rows + rows[:1] * 50):
+        personal_data.fit_candidates(spark.createDataFrame(texts, "text string"))
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_checksum_of_ids_is_of_little_endian_bytes(texts):
     row = packing.pack_documents(texts.where("doc_id = 9"), default_vocabulary()).select("ids", F.crc32("ids")).first()
     assert row[1] == zlib.crc32(bytes(row.ids))
