@@ -118,11 +118,12 @@ def top_tracts_by_policies(policies: DataFrame, k: int = 10) -> DataFrame:
 def stratified_policy_sample(policies: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample, the same ``fraction`` in every state.
 
-    The keep decision hashes the row's values with the seed, so it does not
-    depend on how files are split into tasks; rows with equal values share it.
+    The keep decision hashes the row's file and its place there with the seed, so it
+    does not depend on how files are split into tasks, and equal rows are kept
+    independently. ``policies`` must come from files.
     """
     bits = 1 << 53
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in policies.columns]), F.lit(bits)) / F.lit(float(bits))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")), F.lit(bits)) / F.lit(float(bits))
     return policies.where(u < fraction)
 
 

@@ -68,6 +68,12 @@ def test_sample_is_stable_and_near_fraction(spark, sf001):
         assert abs(kept.get(r.propertyState, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
 
 
+def test_sample_keeps_equal_rows_independently(spark, scratch_dir):
+    spark.range(20000).select(F.lit("TX").alias("propertyState")).write.parquet(f"{scratch_dir}/copies")
+    kept = pp.stratified_policy_sample(spark.read.parquet(f"{scratch_dir}/copies"), 0.01).count()
+    assert abs(kept - 200) <= 4 * math.sqrt(200) + 2
+
+
 def test_profile_blanks_count_unicode_space(spark):
     # Made-up values: a tab, a no-break space, an empty string and a real code.
     names = POLICY_SCHEMA.fieldNames()
