@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,10 +132,40 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _common_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and each beginning of ``b``."""
+    lengths = np.zeros(len(b) + 1, dtype=np.int64)
+    for line in a:
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (b == line)))
+    return lengths
+
+
+def _common_start(a: np.ndarray, b: np.ndarray) -> int:
+    n = min(len(a), len(b))
+    differs = np.flatnonzero(a[:n] != b[:n])
+    return int(differs[0]) if len(differs) else n
+
+
+def _aligned(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Positions in ``a`` of a longest common subsequence with ``b``, in memory that grows with their length only."""
+    start = _common_start(a, b)
+    end = _common_start(a[start:][::-1], b[start:][::-1])
+    ends = [*range(start), *range(len(a) - end, len(a))]
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    if len(a) < 2 or not len(b):
+        return ends + [start] * bool(len(a) and (b == a[0]).any())
+    # Hirschberg's division: the halves of a belong to the parts of b that give the greatest sum.
+    half = len(a) // 2
+    cut = int(np.argmax(_common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]))
+    return ends + [start + at for at in _aligned(a[:half], b[:cut])] + [start + half + at for at in _aligned(a[half:], b[cut:])]
+
+
 def _shared_lines(own: list[int], other: list[int]) -> set[int]:
     """Positions in ``own`` of a longest common subsequence with ``other``."""
-    blocks = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
-    return {at for block in blocks for at in range(block.a, block.a + block.size)}
+    both = set(own) & set(other)
+    places = [at for at, line in enumerate(own) if line in both]
+    a = np.array([own[at] for at in places], dtype=np.int64)
+    return {places[at] for at in _aligned(a, np.array([line for line in other if line in both], dtype=np.int64))}
 
 
 def furniture_lines(pages: DataFrame) -> DataFrame:

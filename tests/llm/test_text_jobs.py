@@ -196,6 +196,23 @@ def test_page_text_drops_furniture_and_lines_of_neighbours(spark):
     assert found == sorted([(k, f"Own <{k}> text") for k in range(30)] + [(90, ""), (91, "T\none two\nthree"), (91, "alone")])
 
 
+def test_shared_lines_are_a_longest_common_subsequence():
+    def length(a, b):
+        rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                rows[i + 1][j + 1] = rows[i][j] + 1 if x == y else max(rows[i][j + 1], rows[i + 1][j])
+        return rows[-1][-1]
+
+    assert html_text._shared_lines([*map(ord, "ABpCqDMN")], [*map(ord, "MNArBsCtD")]) == {0, 1, 3, 5}
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = (random.integers(0, 6, random.integers(0, 14)).tolist() for _ in range(2))
+        shared = [a[at] for at in sorted(html_text._shared_lines(a, b))]
+        rest = iter(b)
+        assert len(shared) == length(a, b) and all(line in rest for line in shared)
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<div>Our site</div><p>{}</p><p>All rights</p>"
     rows = [(1, "http://a.org/x?s=1", page.format("one")), (2, "http://a.org/x?s=2", page.format("one")), (2, "http://a.org/x?s=2", page.format("one"))]
