@@ -28,13 +28,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of it.
+    """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id can't be told apart and are dropped.
+    Documents without an id come last, and a hash of the text decides between equal ids,
+    so every group keeps a document whatever the ids are.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
+    no_id, doc_id = F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    key = F.struct(no_id.alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("doc_id"), "text")
+    groups = near_duplicate_groups(keyed, shingle_words=3, max_bits=2)
     kept = store(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return keyed.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

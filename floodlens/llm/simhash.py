@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodlens.config import table
 from floodlens.llm.components import connected_components
@@ -52,7 +53,10 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and fingerprint (as a signed 64-bit integer) of every text."""
+    """``doc_id`` and fingerprint (as a signed 64-bit integer) of every text.
+
+    A ``doc_id`` that is a struct stays one; any other becomes a long integer.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,8 +65,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                 values = np.array([fingerprint(text, shingle_words) for text in part[1].to_pylist()], dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([part[0], pa.array(values.view(np.int64))], names=["doc_id", "print"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(compute, "doc_id long, print long")
+    kind = docs.schema["doc_id"].dataType
+    kind = kind if isinstance(kind, T.StructType) else T.LongType()
+    texts = docs.select(F.col("doc_id").cast(kind), F.col("text").cast("string"))
+    return texts.mapInArrow(compute, T.StructType().add("doc_id", kind).add("print", T.LongType()))
 
 
 def _signed(mask: int) -> int:
@@ -183,8 +189,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Returns one row per input row: doc_id, fingerprint (16 hex digits) and
     component_id, the smallest doc_id in the group. ``max_bits`` must be even. Null
     and empty texts have fingerprint 0 and are linked like any other. Repeated rows
-    stay repeated. A null doc_id stays null and never names a group that has ids. An
-    empty table gives no rows; other columns are ignored.
+    stay repeated. A null doc_id stays null and never names a group that has ids. A
+    doc_id may also be a struct, which is ordered field by field. An empty table gives no
+    rows; other columns are ignored.
     """
     if max_bits % 2 or not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0, 2 or 4")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from floodlens.llm import decontamination, html_text, packing, personal_data, quality_rules, repeats, simhash, token_files
 from floodlens.llm.components import connected_components
 from floodlens.llm.tokens import default_vocabulary, text_encoder
@@ -108,6 +109,14 @@ def test_near_duplicate_groups(monkeypatch, texts, no_texts, paired):
     assert simhash.near_duplicate_groups(no_texts).count() == 0
 
 
+def test_every_group_keeps_one_document(spark):
+    a, b, c, d = (prose(k, 60) for k in range(60, 64))
+    rows = [(None, a), (5, a), (7, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_per_group(spark, docs, "")
+    assert kept.columns == docs.columns and set(map(tuple, kept.collect())) == {(5, a), (None, b), (1, c), (1, d)} and kept.count() == 4
+
+
 def test_fingerprint_hash_is_sparks(spark):
     words = spark.range(1).select(F.xxhash64(F.lit("a b c"))).first()[0]
     assert simhash.fingerprint("A b\nC", 3) == words % 2**64
