@@ -3,8 +3,8 @@
 Whole windows are cut from the front of long documents. The remainders go through
 Karmarkar-Karp multiway differencing in bounded batches: partial partitions with
 opposing imbalances are merged, largest difference first, until all windows hold
-nearly the same number of tokens. What still exceeds a window's capacity is cut
-off and moved to windows with room; a window is added whenever there is none.
+nearly the same number of tokens. Whenever a window exceeds its capacity, the batch
+is differenced again with one more window, so no remainder is cut.
 """
 
 from __future__ import annotations
@@ -40,48 +40,33 @@ def difference_windows(sizes: list[int], windows: int) -> list[list[int]]:
     """Split items into ``windows`` groups of nearly equal total size; returns item indexes."""
     if windows == 1:
         return [list(range(len(sizes)))]
-    # A partial partition: group totals, largest first, each with its items.
+    # A partial partition: group totals, largest first, each with its items. Empty groups are left out.
     heap = []
     for i, size in enumerate(sizes):
-        groups = [(size, [i])] + [(0, [])] * (windows - 1)
-        heap.append((-size, i, groups))
+        heap.append((-size, i, [(size, [i])]))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, order, a = heapq.heappop(heap)
         _, _, b = heapq.heappop(heap)
-        merged = [(x + y, p + q) for (x, p), (y, q) in zip(a, reversed(b))]
+        # The largest groups of one meet the smallest of the other, which are its empty ones first.
+        alone, b = max(windows - len(b), 0), b[::-1]
+        met = [(x + y, p + q) for (x, p), (y, q) in zip(a[alone:], b)]
+        merged = a[:alone] + met + b[len(met) :]
         merged.sort(key=lambda group: -group[0])
-        least = merged[-1][0]
+        least = merged[-1][0] if len(merged) == windows else 0
         # Only differences steer later merges, but totals are kept for the result.
         heapq.heappush(heap, (least - merged[0][0], order, merged))
     return [items for _, items in heap[0][2]] if heap else []
 
 
 def fill_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of (item, start, length) pieces that hold every token of the items once."""
+    """Windows of whole items, none of them larger than ``capacity``, as (item, start, length) pieces."""
     windows = max(1, -(-sum(sizes) // capacity))
-    filled, spare = [], []
-    for items in difference_windows(sizes, windows):
-        pieces, room = [], capacity
-        for i in items:
-            kept = min(sizes[i], room)
-            if kept:
-                pieces.append((i, 0, kept))
-            if kept < sizes[i]:
-                spare.append((i, kept, sizes[i] - kept))
-            room -= kept
-        filled.append((pieces, room))
-    result = []
-    for pieces, room in filled:
-        while room and spare:
-            i, start, length = spare.pop()
-            taken = min(room, length)
-            pieces.append((i, start, taken))
-            room -= taken
-            if taken < length:
-                spare.append((i, start + taken, length - taken))
-        result.append(pieces)
-    return [pieces for pieces in result if pieces]
+    while True:
+        groups = difference_windows(sizes, windows)
+        if all(sum(sizes[i] for i in items) <= capacity for items in groups):
+            return [[(i, 0, sizes[i]) for i in items] for items in groups if items]
+        windows += 1
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:

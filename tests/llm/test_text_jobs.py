@@ -66,6 +66,14 @@ def test_differencing_gives_near_equal_windows():
     assert sum(totals) == sum(sizes) and max(totals) - min(totals) < 60
 
 
+def test_windows_are_added_until_whole_items_fit():
+    assert sorted(map(sorted, packing.fill_windows([6, 6, 6], 10))) == [[(0, 0, 6)], [(1, 0, 6)], [(2, 0, 6)]]
+    sizes = np.random.default_rng(3).integers(1, 1024, 300).tolist()
+    windows = packing.fill_windows(sizes, 1024)
+    assert sorted(piece for window in windows for piece in window) == [(i, 0, size) for i, size in enumerate(sizes)]
+    assert max(sum(size for _, _, size in window) for window in windows) <= 1024 and len(windows) < 1.05 * sum(sizes) / 1024 + 1
+
+
 def test_token_files_round_trip(spark, texts, no_texts, scratch_dir):
     path = f"{scratch_dir}/tokens"
     index = token_files.write_token_files(texts, path, default_vocabulary())
