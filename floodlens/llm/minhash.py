@@ -101,6 +101,11 @@ def _similar(common: Column | int, a: Column | int, b: Column | int, percent: in
     return (100 + percent) * common >= percent * (a + b)
 
 
+def _size_class(n: Column) -> Column:
+    """Sizes that differ by about two percent share a class."""
+    return F.floor(F.log(n.cast("double")) * 50)
+
+
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, the set's key, and its signature (null for an empty set)."""
 
@@ -217,7 +222,6 @@ class _Search:
         leave out all but one of that many, and leaves out its most frequent ones.
         """
         percent = self.percent
-        size_class = lambda n: F.floor(F.log(n.cast("double")) * 50)
         held = mixed.select(F.col("node").alias("a"), F.col("leader").alias("b"), "root").distinct()
         compared = self._compared(held.where("a <> b"), outside=True).join(held, ["a", "b"])
         compared = store(
@@ -230,9 +234,9 @@ class _Search:
             "beside-leaders",
         )
         inside = compared.drop("rest", "common").where("most >= least")
-        classes = F.sequence(size_class(F.col("least")), size_class(F.col("most")))
+        classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
         x = inside.where("not linked").withColumn("class", F.explode(classes)).alias("x")
-        y = inside.withColumn("class", size_class(F.col("n"))).alias("y")
+        y = inside.withColumn("class", _size_class(F.col("n"))).alias("y")
         fits = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
         fits &= (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most"))
         by_size = x.join(y, fits).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
@@ -242,13 +246,13 @@ class _Search:
         ranked = shingles.join(holders, ["leader", "shingle"]).groupBy("leader", "node", "root", "n", "common", "least", "n_rest").agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest")
         )
-        own, other = size_class(F.col("n")), F.col("other")
+        own, other = _size_class(F.col("n")), F.col("other")
         smallest = F.greatest(F.col("least"), F.floor(F.exp(other / 50.0)))
         needed = F.greatest(F.lit(1), F.ceil(percent * (F.col("n") + smallest) / (100 + percent)) - F.col("common"))
         # Shingles that nobody else holds are the rarest, so they come off first.
         chosen = F.greatest(F.lit(0), F.size("rarest") - needed + 1).cast("int")
-        partners = compared.select("leader", size_class(F.col("n")).alias("other")).distinct()
-        near = other.between(size_class(F.col("least")), size_class(F.floor(F.col("n") * 100 / percent)))
+        partners = compared.select("leader", _size_class(F.col("n")).alias("other")).distinct()
+        near = other.between(_size_class(F.col("least")), _size_class(F.floor(F.col("n") * 100 / percent)))
         keyed = ranked.join(partners, "leader").where(near).select(
             "node", "root", "leader", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
             F.explode(F.slice("rarest", F.lit(1), chosen)).alias("s"),
