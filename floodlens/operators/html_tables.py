@@ -8,7 +8,8 @@ rows and cells; so neither unclosed tags nor deep nesting matter. The rules:
 * ``<style>``, ``<script>`` and hidden elements have no text;
 * the header is the ``<thead>`` rows, else the leading rows of only ``<th>`` cells;
   ``<tfoot>`` rows come last, and rows without cells don't count;
-* a cell's text is copied into every position that its spans cover.
+* a cell's text is copied into every position that its spans cover;
+* a page that breaks these rules, or the parser, has status ``error`` and stops no other.
 
 Names depend on the whole header and are made here. Missing-value words, labels and
 types are left to Spark expressions on the cells.
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -32,10 +34,29 @@ EXTRACTED_TABLE = T.StructType(
         T.StructField("n_rows", T.IntegerType()),
         T.StructField("n_cols", T.IntegerType()),
         T.StructField("names", T.ArrayType(T.StringType())),
-        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
+        T.StructField("level_names", T.ArrayType(T.StringType())),
+        # Rows that only spans fill come as one entry, with the index of the first and their number.
+        T.StructField(
+            "rows",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("first", T.IntegerType()),
+                        T.StructField("cells", T.ArrayType(T.StringType())),
+                        T.StructField("copies", T.IntegerType()),
+                    ]
+                )
+            ),
+        ),
     ]
 )
 
+# A page whose rows hold more positions than this, rows that only repeat not counted, is an error.
+MOST_POSITIONS = 4_000_000
+MOST_ROWS = (1 << 31) - 1
+# Header rows that spans may add below the header's own.
+MOST_LEVELS = 1000
+
 _SPACE_RUN = re.compile(r"[\r\n]+|\s{2,}")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SECTIONS = ("thead", "tbody", "tfoot")
@@ -74,11 +95,22 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 def _span(value: str | None) -> int:
     """Leading digits of a span attribute; anything else, and zero, covers one position."""
-    digits = re.match(r"\s*\+?([0-9]+)", value or "")
-    return max(1, int(digits[1])) if digits else 1
+    digits = re.match(r"\s*\+?0*([0-9]+)", value or "")
+    # Beyond ten digits, any span is too large alike.
+    return max(1, int(digits[1][:11])) if digits else 1
+
+
+class TolerantParser(HTMLParser):
+    """A parser that takes unknown ``<![...]>`` sections for comments, as browsers do."""
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
 
-class _TableReader(HTMLParser):
+
+class _TableReader(TolerantParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tables: list[_Table] = []
@@ -145,31 +177,68 @@ class _TableReader(HTMLParser):
             table.cell.parts.append(text)
 
 
-def lay_out(rows: list[list[_Cell]]) -> list[list[str | None]]:
-    """Rows as a grid: cells take the free positions of their row from the left, and all that their spans cover."""
-    grid: list[dict[int, str]] = [{} for _ in rows]
+def lay_out(rows: list[list[_Cell]]) -> list[tuple[list[str | None], int]]:
+    """Rows as (texts by position, copies).
+
+    Cells take the free positions of their row from the left, and all that their spans
+    cover. Spans that reach below the last row add rows there, which come in runs.
+    """
+    grid: list[tuple[list[str | None], int]] = []
+    spans: dict[int, list[tuple[str, int]]] = {}  # by column: texts and the row they end before, oldest first
+    total = 0
+
+    def covered(r: int) -> dict[int, str]:
+        for column in [column for column, held in spans.items() if min(end for _, end in held) <= r]:
+            spans[column] = [(text, end) for text, end in spans[column] if end > r]
+            if not spans[column]:
+                del spans[column]
+        return {column: held[0][0] for column, held in spans.items()}
+
+    def add(row: dict[int, str], copies: int) -> None:
+        nonlocal total
+        width = max(row, default=-1) + 1
+        total += width
+        if total > MOST_POSITIONS:
+            raise ValueError(f"its spans cover more than {MOST_POSITIONS} positions")
+        grid.append(([row.get(c) for c in range(width)], copies))
+
     for r, cells in enumerate(rows):
-        column = 0
+        row, column = covered(r), 0
         for cell in cells:
-            while column in grid[r]:
+            while column in row:
                 column += 1
-            grid += [{} for _ in range(r + cell.rows - len(grid))]
+            if column + cell.columns > MOST_POSITIONS:
+                raise ValueError(f"its spans cover more than {MOST_POSITIONS} positions")
             text = cell.text()
-            for covered in grid[r : r + cell.rows]:
-                for c in range(column, column + cell.columns):
-                    covered.setdefault(c, text)
+            for c in range(column, column + cell.columns):
+                row.setdefault(c, text)
+                if cell.rows > 1:
+                    spans.setdefault(c, []).append((text, r + cell.rows))
             column += cell.columns
-    return [[row.get(c) for c in range(max(row, default=-1) + 1)] for row in grid]
-
-
-def column_names(header: list[list[str | None]], width: int) -> list[str]:
-    """One name a column: levels joined by ``_``, blank names by position, repeats numbered."""
+        add(row, 1)
+    r = len(rows)
+    while row := covered(r):
+        end = min(end for held in spans.values() for _, end in held)
+        add(row, end - r)
+        r = end
+    if r > MOST_ROWS:
+        raise ValueError(f"its spans cover more than {MOST_ROWS} rows")
+    return grid
+
+
+def column_names(header: list[list[str | None]], width: int, name_levels: bool = False) -> list[str]:
+    """One name a column: levels joined by ``_``, repeats numbered.
+
+    Blank names go by position. With ``name_levels``, so does each blank level of a header of several rows.
+    """
     if not header:
         return [str(i) for i in range(width)]
     names: dict[str, None] = {}
     for i in range(width):
-        levels = [row[i] for row in header if i < len(row) and row[i]]
-        name = plain = "_".join(levels) or f"Unnamed: {i}"
+        levels = [row[i] if i < len(row) else None for row in header]
+        if name_levels and len(header) > 1:
+            levels = [text or f"Unnamed: {i}_level_{level}" for level, text in enumerate(levels)]
+        name = plain = "_".join(text for text in levels if text) or f"Unnamed: {i}"
         number = 0
         while name in names:
             number += 1
@@ -178,15 +247,11 @@ def column_names(header: list[list[str | None]], width: int) -> list[str]:
     return list(names)
 
 
-def _result(status: str, error: str | None = None, names: list[str] | None = None, rows: list | None = None) -> dict:
-    sizes = {"n_rows": None if rows is None else len(rows), "n_cols": None if names is None else len(names)}
-    return {"status": status, "error": error, **sizes, "names": names, "rows": rows}
+def _result(status: str, error: str | None = None, **found) -> dict:
+    return {**dict.fromkeys(EXTRACTED_TABLE.fieldNames()), "status": status, "error": error, **found}
 
 
-def extract_first_table(html: str | None) -> dict:
-    """Status (``ok``, ``no_table`` or ``error``), size, names and body rows of a page's first table."""
-    if html is None:
-        return _result("error", "page has no content")
+def _first_table(html: str) -> dict:
     reader = _TableReader()
     reader.feed(html)
     reader.close()
@@ -199,16 +264,39 @@ def extract_first_table(html: str | None) -> dict:
         if not head:
             first = next((i for i, cells in enumerate(body) if not all(cell.is_header for cell in cells)), len(body))
             head, body = body[:first], body[first:]
-        header = lay_out(head)
+        levels = lay_out(head)
+        if sum(copies for _, copies in levels) > max(len(head), MOST_LEVELS):
+            raise ValueError("its header's spans reach too far below it")
+        header = [row for row, copies in levels for _ in range(copies)]
         grid = lay_out(body) + lay_out([cells for section, cells in rows if section == "tfoot"])
         limit = max(map(len, header), default=0)
-        width = max([limit, *map(len, grid)])
+        width = max([limit, *(len(row) for row, _ in grid)])
         if header and width > limit:
             return _result("error", f"a body row has more cells than the header's {limit}")
-        return _result("ok", None, column_names(header, width), [row + [None] * (width - len(row)) for row in grid])
+        firsts = [0, *accumulate(copies for _, copies in grid)]
+        n_rows = firsts.pop()
+        if n_rows > MOST_ROWS or width * len(grid) > MOST_POSITIONS:
+            raise ValueError("it is too large")
+        return _result(
+            "ok", n_rows=n_rows, n_cols=width, names=column_names(header, width), level_names=column_names(header, width, True),
+            rows=[
+                {"first": first, "cells": row + [None] * (width - len(row)), "copies": copies}
+                for first, (row, copies) in zip(firsts, grid)
+            ],
+        )
     return _result("no_table")
 
 
+def extract_first_table(html: str | None) -> dict:
+    """Status (``ok``, ``no_table`` or ``error``), size, names and body rows of a page's first table."""
+    if html is None:
+        return _result("error", "page has no content")
+    try:
+        return _first_table(html)
+    except Exception as problem:  # whatever is wrong with one page must not stop the others
+        return _result("error", f"page cannot be parsed: {problem or type(problem).__name__}")
+
+
 def extract_tables(html: Column) -> Column:
     """The first table of each page in a column of HTML, as a struct."""
 

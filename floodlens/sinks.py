@@ -9,29 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and read it back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    # The declared schema keeps partition columns' types and the column order.
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Write ``df`` as Parquet, replacing earlier output, and read it back.
 
-
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """CSV with a header, quoting like common spreadsheet tools and keeping blanks."""
-    writer = (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    Folders of a partitioned table are named after copies of its columns (``by_<column>``), since
+    folder names can't tell a blank from a null; the columns themselves stay in the files.
+    """
+    writer = df.withColumns({f"by_{name}": F.col(name) for name in partition_by}) if partition_by else df
+    writer = writer.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+        writer = writer.partitionBy(*(f"by_{name}" for name in partition_by))
+    writer.parquet(path)
+    # The declared schema keeps the column order.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -7,7 +7,6 @@ from floodlens.sources.tables import (
     POLICY_COLUMNS,
     POLICY_SCHEMA,
     UPDATE_SCHEMA,
-    read_binary_files,
     read_manifests,
     read_pages,
     read_policies,
@@ -22,7 +21,6 @@ __all__ = [
     "POLICY_COLUMNS",
     "POLICY_SCHEMA",
     "UPDATE_SCHEMA",
-    "read_binary_files",
     "read_manifests",
     "read_pages",
     "read_policies",

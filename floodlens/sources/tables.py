@@ -79,14 +79,8 @@ FILE_SCHEMA = T.StructType(
     ]
 )
 
-# Fields of one manifest entry: (name, required).
-MANIFEST_ENTRY_FIELDS = (
-    ("name", True),
-    ("url", True),
-    ("filename", False),
-    ("checksum", False),
-    ("checksum_algorithm", False),
-)
+# One entry of a download manifest. Values may be of any JSON type; name and url are required.
+MANIFEST_ENTRY_FIELDS = ("name", "url", "filename", "checksum", "checksum_algorithm")
 
 
 def read_policies(spark: SparkSession, path: str, schema: T.StructType | None = POLICY_SCHEMA) -> DataFrame:
@@ -110,15 +104,3 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stored_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).parquet(path)
-
-
-def read_binary_files(spark: SparkSession, directory: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
-    """Whole files under ``directory`` as (path, modificationTime, length, content).
-
-    Spark's binary file source skips empty files and names starting with
-    ``_`` or ``.``; jobs that must see those read a gathered table instead.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(directory)

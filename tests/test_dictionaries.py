@@ -1,6 +1,8 @@
 import csv
 import html as htmllib
 import os
+import random
+import re
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floodlens.operators.html_tables import extract_first_table
+from floodlens.operators.html_tables import _Cell, extract_first_table, lay_out
 from floodlens.plans.dictionaries import column_types
 from floodlens.plans import dictionaries as dc
 
@@ -23,6 +25,10 @@ def test_labelled_dictionary_row_parses_and_strips(spark):
     assert [tuple(r)[2:] for r in catalog] == [("censusTract", "Census Tract", "text", "Tract & county code", "true")]
 
 
+def _rows(found):
+    return [entry["cells"] for entry in found["rows"] for _ in range(entry["copies"])]
+
+
 @pytest.mark.parametrize(
     "page,names,rows",
     [
@@ -49,7 +55,7 @@ def test_labelled_dictionary_row_parses_and_strips(spark):
 def test_extraction_cases(page, names, rows):
     got = extract_first_table(page)
     assert got["status"] == "ok"
-    assert got["names"] == names and got["rows"] == rows
+    assert got["names"] == names and _rows(got) == rows
 
 
 def test_no_table_and_wide_row_error():
@@ -113,7 +119,7 @@ def test_render_then_extract_round_trip(table):
     body = "".join("<tr>" + "".join(f"<td>{htmllib.escape(c)}</td>" for c in r) + "</tr>" for r in rows)
     got = extract_first_table(f"<html><body><table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table></body></html>")
     assert got["status"] == "ok"
-    assert got["rows"] == rows
+    assert _rows(got) == rows
     expected = list(pd.Index(header))
     assert got["names"] == expected
 
@@ -167,7 +173,7 @@ def test_conversion_of_odd_pages_and_later_runs(spark, tmp_path):
 def test_tables_of_irregular_pages():
     def names_and_rows(html):
         found = extract_first_table(html)
-        return found["names"], found["rows"]
+        return found["names"], _rows(found)
 
     assert names_and_rows("<table><tr><th>a<th>a.1<th>a<tbody><tr><td>1<td>2<td>3</table>") == (["a", "a.1", "a.2"], [["1", "2", "3"]])
     assert names_and_rows("<table><tr></tr><tr><th>a</th></tr><tr><td>1</table>") == (["a"], [["1"]])
@@ -182,3 +188,87 @@ def test_types_of_long_and_odd_numbers(spark):
     cells = spark.createDataFrame([("p", k, "c", v) for k, v in values.items()], "path string, col_idx int, column_name string, value string")
     found = {row.col_idx: row.inferred_type for row in column_types(cells).collect()}
     assert found == {0: "integer", 1: "integer", 2: "integer", 3: "double", 4: "string", 5: "double", 6: "string", 7: "boolean"}
+
+
+def _pages(spark, found):
+    rows = [(f"/data/dictionaries/{stem}.html", html, None) for stem, html in found.items()]
+    return spark.createDataFrame(rows, "path string, html string, modificationTime timestamp_ntz")
+
+
+def test_odd_pages_do_not_stop_others(spark, tmp_path):
+    good = "<table><tr><th>a<tr><td>1</table>"
+    pages = _pages(
+        spark,
+        {
+            "good": good, "section": f"<![x[ a ]]>{good}", "span": f"<table><tr><td colspan={'9' * 5000}>x</table>",
+            "long": "<table><tr><th>a<th>b<tr><td rowspan=1000000>x<td>1</table>", "null": None, "cut": "<table><tr><td>x<![CDATA[ y",
+        },
+    )
+    extracted = dc.extracted_pages(pages)
+    status = {row.path.split("/")[-1][:-5]: (row.status, row.n_rows, row.n_cols) for row in dc.html_status(extracted).collect()}
+    assert status["good"] == status["section"] == ("ok", 1, 1) and status["long"] == ("ok", 1_000_000, 2)
+    assert status["span"][0] == status["null"][0] == "error" and status["cut"][0] == "ok"
+    cells = dc.table_cells(extracted).where("path like '%/long.html'")
+    assert cells.count() == 2_000_000 and cells.where("value is not null").count() == 1_000_001
+    assert cells.agg({"row_idx": "max"}).first()[0] == 999_999
+    report = {row.stem: row for row in dc.dictionary_conversion(spark, pages, str(tmp_path)).collect()}
+    assert (report["good"].status, report["long"].n_rows, report["span"].status) == ("ok", 1_000_000, "error")
+    stored = spark.read.parquet(f"{tmp_path}/report").where("stem = 'long'").first()
+    assert pq.read_table(stored.parquet_file)["b"].to_pylist()[:2] == [1, None]
+
+
+def test_blank_header_levels_are_named(spark):
+    page = "<table><thead><tr><th>a<th><th>c<tr><th>x<th>y<th></thead><tr><td>1<td>2<td>3</table>"
+    extracted = dc.extracted_pages(_pages(spark, {"p": page, "q": "<table><tr><th>a<th><tr><td>1<td>2</table>"}))
+    names = {}
+    for row in dc.flat_headers(extracted).orderBy("path", "col_idx").collect():
+        names.setdefault(row.path[-6], []).append(row.column_name)
+    assert names == {"p": ["a_x", "Unnamed: 1_level_0_y", "c_Unnamed: 2_level_1"], "q": ["a", "Unnamed: 1"]}
+    cells = dc.table_cells(extracted).where("path like '%p.html'").orderBy("col_idx")
+    assert [row.column_name for row in cells.collect()] == ["a_x", "y", "c"]
+
+
+def test_spans_lay_out_like_a_filled_grid():
+    def filled(rows):
+        grid = [{} for _ in rows]
+        for r, cells in enumerate(rows):
+            column = 0
+            for cell in cells:
+                while column in grid[r]:
+                    column += 1
+                grid += [{} for _ in range(r + cell.rows - len(grid))]
+                for covered in grid[r : r + cell.rows]:
+                    for c in range(column, column + cell.columns):
+                        covered.setdefault(c, cell.text())
+                column += cell.columns
+        return [[row.get(c) for c in range(max(row, default=-1) + 1)] for row in grid]
+
+    draw = random.Random(3)
+    for _ in range(400):
+        rows = [
+            [_Cell(False, draw.choice([1, 1, 2, 3]), draw.choice([1, 1, 2, 4]), [f"{r}.{k}"]) for k in range(draw.randint(0, 4))]
+            for r in range(draw.randint(1, 5))
+        ]
+        assert [row for row, copies in lay_out(rows) for _ in range(copies)] == filled(rows)
+
+
+@pytest.mark.parametrize("name", ["html_status", "html_label_cleanup", "policy_dictionary_check"])
+def test_jobs_over_the_page_table(spark, sf0001, name):
+    result = getattr(dc, f"run_{name}")(spark, sf0001)
+    rows = result.collect()
+    pages = {row.path: row.html for row in dc.read_pages(spark, f"{sf0001}/dictionary_pages.parquet").collect()}
+    scope = {path for path in pages if path.startswith("/data/dictionaries/") and "/" not in path[19:] and path.endswith(".html")}
+    if name == "html_status":
+        found = {path: extract_first_table(pages[path]) for path in scope}
+        assert {row.path: (row.status, row.n_rows, row.n_cols) for row in rows} == {p: (t["status"], t["n_rows"], t["n_cols"]) for p, t in found.items()}
+    elif name == "html_label_cleanup":
+        labels = re.compile(r"^(Name|Title|Type|Description|Is\s+Searchable)\s+")
+        for row in rows:
+            value = _rows(extract_first_table(pages[row.path]))[row.row_idx][row.col_idx]
+            missing = value is None or value in dc.NA_TOKENS
+            assert row.value_clean == (None if missing else labels.sub("", value).strip())
+    else:
+        columns = set(dc.read_policies(spark, f"{sf0001}/policies.parquet", schema=None).columns)
+        assert {row.field_name for row in rows if row.in_policies} == columns
+        listed = {row.Name for row in dc.run_dictionary_field_catalog(spark, sf0001).collect()} - {None}
+        assert {row.field_name for row in rows if row.pages} == listed

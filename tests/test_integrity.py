@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 
 from floodlens.operators.digests import SUPPORTED_ALGORITHMS
 from floodlens.plans import integrity as ig
+from floodlens.sinks import write_parquet
 from floodlens.sources import read_manifests, read_stored_files
+from tests.compare import plan_text
 
 
 def _brute_entries(manifests):
@@ -167,3 +169,38 @@ def test_text_after_the_array_is_invalid(spark):
     manifests = spark.createDataFrame(list(bodies.items()), "path string, body string")
     rejected = {row.path: row.reason for row in ig.manifest_rejects(manifests).collect()}
     assert rejected == dict.fromkeys(["tail", "two", "comma", "blank"], "invalid_json")
+
+
+def test_bodies_that_are_nearly_json(spark):
+    # Made-up manifests.
+    bodies = {
+        "repeated": '[{"name": "a", "url": "u", "name": 2.50, "url": true}]', "inside": '[{"name": {"k": 1, "k": 2}, "url": "u"}]',
+        "junk": '[{"name": "a", "url": "u"}]] junk', "brace": '[]]} x', "object": '{"name": "a", "url": "u"}', "text": '"[]"', "number": "5} x",
+        "two": "[], []", "member": '[], "w": 1', "null": "null", "nulls": '[null]', "string": '["{}"]', "blank": " \n", "spaced": '\n [{"name": "b", "url": ""}]\t',
+        "no_url": '[{"name": "a", "url": null}]',
+    }
+    manifests = spark.createDataFrame(list(bodies.items()), "path string, body string")
+    rejects = dict(map(tuple, ig.manifest_rejects(manifests).collect()))
+    assert rejects == {
+        "junk": "invalid_json", "brace": "invalid_json", "number": "invalid_json", "two": "invalid_json", "member": "invalid_json",
+        "blank": "invalid_json", "object": "not_array", "text": "not_array", "null": "not_array", "nulls": "entry_not_object",
+        "string": "entry_not_object", "no_url": "missing_name_or_url",
+    }
+    entries = {row.manifest_path: (row.name, row.url, row.filename) for row in ig.manifest_entries(manifests).collect()}
+    assert entries == {"repeated": ("2.5", "true", "2.5"), "inside": ('{"k":1,"k":2}', "u", '{"k":1,"k":2}'), "spaced": ("b", "", "b")}
+
+
+def test_audit_reads_content_once_and_never_moves_it(spark, sf0001):
+    audit = ig.manifest_integrity_audit(*ig._inputs(spark, sf0001))
+    plan = plan_text(audit)
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "content" in line]
+    assert len(scans) == 1
+    for step in plan.split("\n\n"):
+        if "Exchange" in step.split("\n")[0]:
+            assert "content" not in step
+
+
+def test_partitioned_table_keeps_blanks_apart_from_nulls(spark, tmp_path):
+    rows = [("", 1), (None, 2), ("TX", 3)]
+    back = write_parquet(spark.createDataFrame(rows, "state string, n int"), str(tmp_path / "t"), partition_by=["state"])
+    assert back.columns == ["state", "n"] and set(map(tuple, back.collect())) == set(rows)
