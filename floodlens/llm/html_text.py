@@ -1,7 +1,8 @@
 """Main text of web pages: markup roles, then differencing against the nearest URL.
 
 Elements that name their role (navigation, headers, footers, asides, forms, scripts,
-and blocks whose class or id says advert, notice, menu or comments) are left out.
+and blocks whose class or id says advert, notice, menu or comments) are left out, unless
+they are wrapped around the article, or around most of the text of a page without one.
 What a page has outside its article element may still be site furniture without any
 such name. Each page is therefore compared with the pages next to it by URL path
 within the host: their text lines are aligned by longest common subsequence, and
@@ -13,8 +14,8 @@ as one page, so that copies don't delete each other's text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 from floodlens.config import table
 from floodlens.llm.storage import store
+from floodlens.operators.html_tables import TolerantParser
 
-LEFT_OUT = frozenset(
-    "head title style script noscript template nav header footer aside form button select textarea dialog iframe svg".split()
-)
+# Never text of a page, wherever they are.
+SILENT = frozenset("head title style script noscript template button select textarea iframe svg".split())
+LEFT_OUT = frozenset("nav header footer aside form dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("article", "main"))
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -41,6 +44,8 @@ FURNITURE = re.compile(
     r"search|complementary|contentinfo|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Of these, the ones that layouts also give to what surrounds the whole page.
+MAY_WRAP = re.compile("sidebar|search", re.IGNORECASE)
 # End tags that HTML lets authors leave out: a new element of the second set closes an open one.
 _CLOSED_BY = {
     "p": frozenset(
@@ -51,47 +56,61 @@ _CLOSED_BY = {
     "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")), "option": frozenset(("option", "optgroup")),
 }
 _SPACE = re.compile(r"\s+")
+_MOST_LEVELS = 8
 
 
-class _Blocks(HTMLParser):
-    """Text blocks outside furniture: (text, whether inside an article)."""
+class _Blocks(TolerantParser):
+    """Text blocks: (text, whether inside an article, numbers of the furniture elements around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []  # (tag, left out, in article)
+        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self._open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # (tag, silent, in article, furniture)
+        self._counts: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
+        self._furniture = 0
+        self.mixed: set[int] = set()  # furniture that may be a mere wrapper
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _state(self) -> tuple[bool, bool, tuple[int, ...]]:
+        return self._open[-1][1:] if self._open else (False, False, ())
 
     def end_block(self) -> None:
         if self._text:
             text = _SPACE.sub(" ", "".join(self._text)).strip()
             if text:
-                self.blocks.append((text, self._state()[1]))
+                self.blocks.append((text, *self._state()[1:]))
             self._text = []
 
     def handle_starttag(self, tag, attrs) -> None:
         if tag not in INLINE:
             self.end_block()
             while self._open and tag in _CLOSED_BY.get(self._open[-1][0], ()):
-                self._open.pop()
+                self._counts[self._open.pop()[0]] -= 1
         elif tag == "br":
             self._text.append(" ")
         if tag in VOID:
             return
-        left_out, article = self._state()
+        silent, article, furniture = self._state()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        role = tag not in ("html", "body") and (tag in LEFT_OUT or hidden or bool(named and FURNITURE.search(named)))
-        self._open.append((tag, left_out or (role and tag not in ARTICLE), article or tag in ARTICLE))
+        by_name = tag not in HEADINGS and bool(named and FURNITURE.search(named))
+        if tag not in ("html", "body") and tag not in ARTICLE and (tag in LEFT_OUT or hidden or by_name):
+            self._furniture += 1
+            if tag == "form" or by_name and MAY_WRAP.search(named):
+                self.mixed.add(self._furniture)
+            # Few levels tell a wrapper from what lies deeper, so lists stay short however deep the page is.
+            furniture = (*furniture, self._furniture)[:_MOST_LEVELS]
+        self._open.append((tag, silent or tag in SILENT, article or tag in ARTICLE, furniture))
+        self._counts[tag] += 1
 
     def handle_endtag(self, tag) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self._counts[tag]:
+            return
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
+                self._counts.subtract(opened[0] for opened in self._open[at:])
                 del self._open[at:]
                 break
             if tag in INLINE and self._open[at][0] not in INLINE:
@@ -103,12 +122,31 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool]]:
-    """Text blocks of a page in order, without furniture, each with whether it is in an article."""
+    """Text blocks of a page in order, without furniture, each with whether it is in an article.
+
+    Where markup can't be parsed, the page ends.
+    """
     parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
+    try:
+        parser.feed(html or "")
+        parser.close()
+    except (AssertionError, ValueError):
+        pass
     parser.end_block()
-    return parser.blocks
+    # Furniture around the article closest to the page's top level is only a wrapper.
+    least = min((len(furniture) for _, article, furniture in parser.blocks if article), default=0)
+    wrappers: set[int] = set()
+    if not any(article for _, article, _ in parser.blocks):
+        sizes: Counter[int] = Counter()
+        for text, _, furniture in parser.blocks:
+            for number in furniture:
+                sizes[number] += len(text)
+        most = sum(len(text) for text, *_ in parser.blocks) / 2
+        wrappers = {number for number, size in sizes.items() if size > most and number in parser.mixed}
+    return [
+        (text, article) for text, article, furniture in parser.blocks
+        if (len(furniture) == least if article else wrappers.issuperset(furniture))
+    ]
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
