@@ -10,6 +10,7 @@ context, and a calibrated threshold selects the ones to redact as well.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,7 +139,8 @@ def _disguises(kind: str, span: str) -> list[str]:
         return [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name} at {host.replace('.', ' dot ')}", f"{name}[at]{host}"]
     if kind == "phone":
         groups = re.findall("[0-9]+", span)
-        return [sep.join(groups) for sep in " -."] + [f"({groups[-3]}) {groups[-2]}-{groups[-1]}"] if len(groups) > 3 else []
+        local = [f"({groups[-3]}) {groups[-2]}-{groups[-1]}"] if len(groups) > 2 else []
+        return [sep.join(groups) for sep in " -."] + local
     if kind == "card":
         digits = _NO_DIGIT.sub("", span)
         return [".".join(digits[i : i + 4] for i in range(0, len(digits), 4))]
@@ -151,6 +153,30 @@ def _lookalikes(seed: int) -> list[str]:
     return [f"{a}-{b}-{c}", f"{a} - {a + b}", f"978-3-{b}-{a}{b}-{c % 10}", f"{a}{b}{c}{a}", f"{b}.{a}{c}{b}", f"{c}/{b}/{a}", "met at noon.Then", "sat at lunch dot and", "stay (at) home.Now"]
 
 
+class _Taken:
+    """Spans that later ones may not overlap."""
+
+    def __init__(self, spans: list[Span] = ()):
+        # Merged, so that both borders are in order.
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda span: span[1]):
+            if self._ends and start < self._ends[-1]:
+                self._ends[-1] = max(self._ends[-1], end)
+            else:
+                self._starts.append(start)
+                self._ends.append(end)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        at = bisect_right(self._ends, start)
+        return at < len(self._starts) and self._starts[at] < end
+
+    def add(self, start: int, end: int) -> None:
+        at = bisect_right(self._ends, start)
+        self._starts.insert(at, start)
+        self._ends.insert(at, end)
+
+
 def training_rows(text: str) -> list[tuple[list[float], int]]:
     """Labelled candidates from one text.
 
@@ -158,6 +184,7 @@ def training_rows(text: str) -> list[tuple[list[float], int]]:
     Loose candidates that fail the checks, and other numbers put there, are negative.
     """
     plain, rows = plain_spans(text), []
+    taken = _Taken(plain)
     for kind, start, end in plain:
         before, after = _around(text, start, end)
         for written in _disguises(kind, text[start:end]):
@@ -167,7 +194,7 @@ def training_rows(text: str) -> list[tuple[list[float], int]]:
         for other in _lookalikes(start + 31 * end):
             rows += [(span_features(found, other[a:b], before, after), 0) for found, a, b in loose_spans(other)]
     for kind, start, end in loose_spans(text):
-        if not any(a < end and start < b for _, a, b in plain):
+        if not taken.overlaps(start, end):
             rows.append((span_features(kind, text[start:end], *_around(text, start, end)), 0))
     return rows
 
@@ -195,15 +222,16 @@ def fit_candidates(docs: DataFrame, most_texts: int = TRAINING_TEXTS) -> Boosted
 
 def extra_spans(text: str, plain: list[Span], trees: BoostedTrees) -> list[Span]:
     """Loose candidates that the trees accept, best first where they overlap; never over a checked span."""
-    found = [span for span in loose_spans(text) if not any(a < span[2] and span[1] < b for _, a, b in plain)]
+    taken, accepted = _Taken(plain), []
+    found = [span for span in loose_spans(text) if not taken.overlaps(*span[1:])]
     if not found:
         return []
     features = [span_features(kind, text[a:b], *_around(text, a, b)) for kind, a, b in found]
-    taken: list[Span] = []
     for chance, span in sorted(zip(trees.predict(np.array(features)).tolist(), found), key=lambda row: (-row[0], row[1][1:])):
-        if chance >= THRESHOLD and not any(a < span[2] and span[1] < b for _, a, b in taken):
-            taken.append(span)
-    return taken
+        if chance >= THRESHOLD and not taken.overlaps(*span[1:]):
+            taken.add(*span[1:])
+            accepted.append(span)
+    return accepted
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())])
