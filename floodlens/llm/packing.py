@@ -1,10 +1,11 @@
 """Packing documents into fixed-size token sequences with little padding.
 
-Whole windows are cut from the front of long documents. The remainders go through
+Whole windows are cut from the front of long documents, and half after half from their
+remainders, so that there are always small pieces to fill windows with. The pieces go through
 Karmarkar-Karp multiway differencing in bounded batches: partial partitions with
 opposing imbalances are merged, largest difference first, until all windows hold
 nearly the same number of tokens. Whenever a window exceeds its capacity, the batch
-is differenced again with one more window, so no remainder is cut.
+is differenced again with more windows.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ PACKED_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
     ]
 )
-# Remainders differenced together, in items and in windows; more items only make fuller windows.
+# Pieces differenced together; more only make fuller windows.
 BATCH_ITEMS = 512
+# Remainders are halved until this part of a window is left.
+LEAST_PART = 16
 
 
 def difference_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -69,13 +72,23 @@ def fill_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, i
         windows += 1
 
 
+def halved(length: int, least: int) -> list[tuple[int, int]]:
+    """(start, length) of pieces that each take half of what is left, until ``least`` or less remains."""
+    pieces, start = [], 0
+    while start < length:
+        taken = length - start if length - start <= least else (length - start + 1) // 2
+        pieces.append((start, taken))
+        start += taken
+    return pieces
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
     """Pack every text of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: its document, where it starts there, its token ids
     (little-endian unsigned 32-bit), the document's token count, and its place in a
     sequence. A null or empty text is the end-of-text id alone. Repeated rows and
-    null ids are packed like any other row; an empty table gives no rows. Sequences
+    null ids are packed like any other row; other columns are ignored; an empty table gives no rows. Sequences
     never span Spark partitions, so nothing is shuffled and a lost task reruns alone.
     """
 
@@ -84,7 +97,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
 
         encoder = text_encoder(vocabulary)
         next_sequence = TaskContext.get().partitionId() << 33
-        held: list[tuple] = []  # remainders: (doc_id, start, ids, doc_tokens)
+        held: list[tuple] = []  # pieces of remainders: (doc_id, start, ids, doc_tokens)
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces)) or [[]] * 7
@@ -117,8 +130,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
                     for start in range(0, whole, capacity):
                         out.append((doc, start, capacity, ids[4 * start : 4 * (start + capacity)], total, next_sequence, 0))
                         next_sequence += 1
-                    if whole < total:
-                        held.append((doc, whole, ids[4 * whole :], total))
+                    for start, length in halved(total - whole, max(capacity // LEAST_PART, 1)):
+                        first = whole + start
+                        held.append((doc, first, ids[4 * first : 4 * (first + length)], total))
                     if len(held) >= BATCH_ITEMS:
                         out += difference()
                 yield rows(out)

@@ -38,8 +38,10 @@ _HEAD = struct.Struct("<QI")
 _SUM = struct.Struct("<I")
 _KEY = struct.Struct("<q")
 RECORD_END = b"\n"
-# Documents per data file; a file is read as one value, so it must stay far below 2 GB.
+# Documents and bytes of text per data file; a file is read as one value, so it must stay far below 2 GB.
 RECORDS_PER_FILE = 8192
+BYTES_PER_FILE = 32 << 20
+NO_ID = -(1 << 63)  # stands for a missing document id
 
 
 def masked_sum(data: bytes) -> int:
@@ -81,15 +83,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, id_bytes: int
     """Encode every text of ``docs`` (doc_id, text) into files under ``path``; returns the index.
 
     Null texts count as empty and hold only the end-of-text id. Rows that repeat a
-    doc_id each get a record, next to each other; rows without a doc_id cannot be
-    addressed and raise an error. Other columns are ignored. An empty table leaves
+    doc_id each get a record, next to each other; rows without a doc_id come first and are
+    read back without one. Other columns are ignored. An empty table leaves
     an empty index.
     """
     texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document without doc_id"))).alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    files = max(1, -(-docs.count() // RECORDS_PER_FILE))
+    size = texts.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    files = max(1, -(-size.rows // RECORDS_PER_FILE), -(-size.bytes // BYTES_PER_FILE))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
@@ -104,7 +106,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, id_bytes: int
                     records.append(frame(key, wide.astype(_id_type(id_bytes)).tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
 
-    ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The text's hash spreads the rows of an id that very many share.
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
     records = ordered.mapInArrow(encode, "record binary")
     # The text writer puts out the bytes as they are and closes each record with a line feed.
     records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", RECORD_END.decode()).text(
@@ -127,7 +131,7 @@ def _read(spark: SparkSession, path: str, id_bytes: int, with_ids: bool) -> Data
                 for offset, length, key, ids in read_frames(data.as_buffer().to_pybytes(), name):
                     count = len(ids) // id_bytes
                     wide = np.frombuffer(ids, dtype=_id_type(id_bytes)).astype("<u4").tobytes() if with_ids else None
-                    rows.append((key, name, offset, length, count, before, wide))
+                    rows.append((None if key == NO_ID else key, name, offset, length, count, before, wide))
                     before += count
                     if len(rows) == 1024:
                         yield batch_of(rows)
@@ -191,7 +195,7 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
                 for place in places:
                     record = bytes(content[place["offset"] : place["offset"] + place["length"]])
                     for _, _, key, ids in read_frames(record):
-                        keys.append(key)
+                        keys.append(None if key == NO_ID else key)
                         found.append(np.frombuffer(ids, dtype=_id_type(place["id_bytes"])).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "ids"])
 

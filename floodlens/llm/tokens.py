@@ -36,10 +36,13 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids; strings of special tokens are plain text."""
+    """Encodes texts as little-endian unsigned 32-bit ids, equal to those of the tokenizer itself."""
 
     def __init__(self, vocabulary: str):
-        self._model = Tokenizer.from_file(vocabulary).model
+        self._tokenizer = Tokenizer.from_file(vocabulary)
+        self._model = self._tokenizer.model
+        # Strings that the vocabulary adds as whole tokens, such as an end-of-text mark.
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._symbols = _byte_symbols()
         self._words: dict[str, bytes] = {}
 
@@ -56,6 +59,9 @@ class TextEncoder:
         end = END_OF_TEXT.to_bytes(4, "little")
         known, out = self._words.get, []
         for text in texts:
+            if text and any(token in text for token in self._added):
+                out.append(array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + end)
+                continue
             out.append(b"".join([known(word) or self._word(word) for word in _COARSE.findall(text or "")]) + end)
             if len(self._words) > _CACHED_WORDS:
                 self._words.clear()

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -32,10 +33,9 @@ def test_words_split_at_ascii_white_space_only():
     assert words.hashes[0] == words.hashes[4] != words.hashes[1]
 
 
-@pytest.mark.parametrize("text", ["", "a  b\n\n c", "x² 1½ a_b", "it's 'quoted' don'T", "a\x1cb  c", "<|endoftext|>", "日本 1２", " \t "])
+@pytest.mark.parametrize("text", ["", "a  b\n\n c", "x² 1½ a_b", "it's 'quoted' don'T", "a\x1cb  c", "a<|endoftext|> b", "日本 1２", " \t "])
 def test_cached_encoding_equals_the_tokenizer(text):
     plain = Tokenizer.from_file(default_vocabulary())
-    plain.encode_special_tokens = True
     (ids,) = text_encoder(default_vocabulary()).encode([text])
     assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
 
@@ -60,6 +60,13 @@ def test_packing_holds_every_token_once(texts, no_texts):
     assert packing.pack_documents(no_texts, default_vocabulary()).count() == 0
 
 
+def test_windows_are_full_when_texts_are_long(spark):
+    texts = spark.createDataFrame([(k, " the" * (520 + 37 * k % 480)) for k in range(900)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(texts, default_vocabulary())
+    sequences, tokens = pieces.agg(F.countDistinct("sequence_id"), F.sum("length")).first()
+    assert tokens > 0.98 * 1024 * sequences
+
+
 def test_differencing_gives_near_equal_windows():
     sizes = [(37 * i) % 1000 + 1 for i in range(400)]
     totals = [sum(sizes[i] for i in items) for items in packing.difference_windows(sizes, 50)]
@@ -90,6 +97,18 @@ def test_token_files_round_trip(spark, texts, no_texts, scratch_dir):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_of_rows_without_an_id(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_PER_FILE", 2000)
+    rows = [(None, "a"), (None, None), (-5, "b"), *[(3, f"text {k} " + "x " * 300) for k in range(9)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = token_files.write_token_files(docs, f"{scratch_dir}/t", default_vocabulary())
+    read = token_files.read_token_files(spark, f"{scratch_dir}/t").orderBy("start").collect()
+    assert [row.doc_id for row in read] == [None, None, -5, *[3] * 9]
+    # One id's texts may fill several files.
+    assert index.where("doc_id = 3").select("file").distinct().count() > 1
+    assert token_files.read_records(index.where("doc_id is null"), f"{scratch_dir}/t").count() == 2
+
+
 def test_damaged_token_record_is_noticed():
     data = bytearray(token_files.frame(5, b"\1\0\2\0") + token_files.RECORD_END)
     assert [record[2:] for record in token_files.read_frames(bytes(data))] == [(5, b"\1\0\2\0")]
@@ -213,6 +232,20 @@ def test_page_text_drops_furniture_and_lines_of_neighbours(spark):
     assert found == sorted([(k, f"Own <{k}> text") for k in range(30)] + [(90, ""), (91, "T\none two\nthree"), (91, "alone")])
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="layout has-sidebar"><article><h1 class="post-header">T</h1><p>Body</article><div class=sidebar>Side</div></div>', "T\nBody"),
+        ('<form><nav>m</nav><article>A</article><section class="comments"><article>c</article></section></form>', "A"),
+        ("<form><div>All of the text here</div><nav>menu</nav></form>", "All of the text here"), ("<nav>only</nav>", ""),
+        ('<div id="search-results"><article>r</article></div><![x[ a ]]>', "r"), ('<div class="comments">a reader comment</div>', ""),
+        ("<div>" * 20_000 + "</section>" * 20_000 + "deep", "deep"), ("<script>x</script>" + "&lt;" * 3, "<<<"),
+    ],
+)
+def test_wrappers_do_not_hide_the_text(page, text):
+    assert "\n".join(block for block, _ in html_text.page_blocks(page)) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def length(a, b):
         rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -259,6 +292,16 @@ def test_plain_personal_data_equals_the_patterns(text):
     assert personal_data.plain_spans(text) == sorted(found, key=lambda s: (s[1], personal_data.KINDS.index(s[0])))
 
 
+def test_long_lists_of_personal_data_take_little_time(spark):
+    rows = [(f"{prose(k, 5)} call +1 {k % 900 + 100} 555{k % 9000 + 1000} {prose(k + 1, 4)}",) for k in range(200)]
+    trees = personal_data.fit_candidates(spark.createDataFrame(rows, "text string"))
+    assert trees is not None  # numbers of three groups are enough to learn from
+    text = "".join(f"u{k}@mail.example.com, call +1 201 555{k % 9000 + 1000}; or 201-555-{k % 9000 + 1000}\n" for k in range(30_000))
+    began = time.process_time()
+    spans = personal_data.find_spans(text, trees)
+    assert len(spans) >= 60_000 and time.process_time() - began < 60
+
+
 def test_disguised_personal_data_is_learned(spark):
     rows = [f"{prose(k, 5)} write to u{k}@mail{k % 7}.example.com or +1 ({k % 900 + 100}) 555-{k % 9000 + 1000} {prose(k + 1, 4)}" for k in range(300)]
     trees = personal_data.fit_candidates(spark.createDataFrame([(row,) for row in rows], "text string"))
