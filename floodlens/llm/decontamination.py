@@ -4,7 +4,8 @@ Spaced seeds make the candidates: fixed masks pick some of the words in a short
 and ignore the others, so a hit survives a substitution at an ignored position. The
 masks are light enough that every overlap with the required agreement leaves a hit.
 Around each hit the texts are aligned word by word, and an overlap counts when most of
-its words agree. Case and punctuation don't matter.
+its words agree. Items too short for that must occur whole and unchanged. Case and
+punctuation don't matter.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlens.config import table
-from floodlens.llm.words import Words, mix, split_words
+from floodlens.llm.words import Words, mix, range_hashes, split_words
 
 # Positions read (1) and ignored (0) by each seed. However the substitutions that
 # LEAST_AGREEMENT allows are placed, one of the seeds reads only agreeing words.
@@ -26,8 +27,10 @@ SEEDS = ("1111", "11101")
 # An overlap is this many words of an item, or the whole item if it is shorter.
 OVERLAP_WORDS = 20
 LEAST_AGREEMENT = 0.8
-# Shorter items are everyday phrases and are not searched for.
+# Shorter items must agree in every word.
 LEAST_ITEM_WORDS = 8
+# Aligned words compared at once.
+_ALIGNED_WORDS = 1 << 20
 # Benchmark items searched for in one pass over the texts.
 BLOCK_ITEMS = 50_000
 _FILTER_BITS = 1 << 22
@@ -70,6 +73,30 @@ class BenchmarkIndex:
             maybe[keys & np.uint64(_FILTER_BITS - 1)] = True
             entries = [np.concatenate([*x[k], np.zeros(0, dtype=np.int64)])[order].astype(np.int64) for x in (items, firsts)]
             self.seeds.append((keys[order], *entries, np.packbits(maybe, bitorder="little")))
+        self.flat = np.concatenate([*self.words, np.zeros(0, dtype=np.uint64)])
+        self.bounds = np.concatenate(([0], np.cumsum([len(words) for words in self.words]))).astype(np.int64)
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by length: sorted hashes and their items
+        sizes = np.diff(self.bounds)
+        for size in range(1, LEAST_ITEM_WORDS):
+            items = np.flatnonzero(sizes == size)
+            if len(items):
+                keys = range_hashes(self.flat, self.bounds[items], self.bounds[items] + size)
+                order = np.argsort(keys, kind="stable")
+                self.short[size] = keys[order], items[order]
+
+    def short_items(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, words) of the first place of each short item in each text."""
+        for size, (keys, items) in self.short.items():
+            at = np.arange(max(len(words.hashes) - size + 1, 0))
+            owners = words.owners()
+            at = at[owners[at] == owners[at + size - 1]]
+            hashes = range_hashes(words.hashes, at, at + size)
+            known = keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes
+            # The first place only: a phrase may fill a text.
+            _, first = np.unique(np.stack([owners[at[known]].astype(np.uint64), hashes[known]]), axis=1, return_index=True)
+            for place, key in zip(at[known][first].tolist(), hashes[known][first]):
+                for item in items[np.searchsorted(keys, key, "left") : np.searchsorted(keys, key, "right")].tolist():
+                    yield int(owners[place]), item, place - int(words.bounds[owners[place]]), size
 
     def candidates(self, words: Words) -> np.ndarray:
         """Distinct (text, item, shift) alignments that a seed hit suggests; shift is the text's word at item word 0."""
@@ -87,25 +114,50 @@ class BenchmarkIndex:
             found.append(np.stack([owners[at], items[entries], at - words.bounds[owners[at]] - firsts[entries]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _agreeing(self, words: Words, found: np.ndarray) -> np.ndarray:
+        """Of the candidate alignments ``found``, each with enough agreeing words in one window, all compared together."""
+        texts, items, shifts = found.T
+        sizes = np.diff(self.bounds)[items]
+        first = np.maximum(0, -shifts)
+        length = np.minimum(sizes, np.diff(words.bounds)[texts] - shifts) - first
+        span = np.minimum(OVERLAP_WORDS, sizes)
+        fits = (length >= span) & (sizes >= LEAST_ITEM_WORDS)
+        found, first, length, span = found[fits], first[fits], length[fits], span[fits]
+        good = np.zeros(len(found), dtype=bool)
+        ends = np.cumsum(length)
+        at = 0
+        while at < len(found):
+            last = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _ALIGNED_WORDS, "right")))
+            texts, items, shifts = found[at:last].T
+            sizes, own = length[at:last], np.repeat(np.arange(last - at), length[at:last])
+            begins = np.cumsum(sizes) - sizes
+            inside = np.arange(len(own)) - begins[own] + first[at:last][own]
+            same = self.flat[self.bounds[items][own] + inside] == words.hashes[words.bounds[texts][own] + shifts[own] + inside]
+            sums = np.append(0, np.cumsum(same))
+            # Windows that begin at each aligned word and end within the alignment.
+            starts = np.flatnonzero(np.arange(len(own)) + span[at:last][own] <= (begins + sizes)[own])
+            spans = span[at:last][own[starts]]
+            good[at + own[starts[sums[starts + spans] - sums[starts] >= LEAST_AGREEMENT * spans]]] = True
+            at = last
+        return found[good]
+
     def overlaps(self, words: Words) -> dict[int, dict[int, tuple[int, int, int]]]:
         """For each text with overlaps: item -> (first word in the text, words, agreeing words) of the best one."""
         result: dict[int, dict[int, tuple[int, int, int]]] = {}
-        for text, item, shift in self.candidates(words).tolist():
+        for text, item, shift in self._agreeing(words, self.candidates(words)).tolist():
             passage = self.words[item]
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             span = min(OVERLAP_WORDS, len(passage))
             first, last = max(0, -shift), min(len(passage), len(own) - shift)
-            if last - first < max(span, LEAST_ITEM_WORDS):
-                continue
             sums = np.append(0, np.cumsum(passage[first:last] == own[first + shift : last + shift]))
-            windows = sums[span:] - sums[:-span]
-            good = np.flatnonzero(windows >= LEAST_AGREEMENT * span)
-            if len(good):
-                a, b = good[0], good[-1] + span
-                best = (int(first + shift + a), int(b - a), int(sums[b] - sums[a]))
-                held = result.setdefault(text, {})
-                if item not in held or held[item][2] < best[2]:
-                    held[item] = best
+            good = np.flatnonzero(sums[span:] - sums[:-span] >= LEAST_AGREEMENT * span)
+            a, b = good[0], good[-1] + span
+            best = (int(first + shift + a), int(b - a), int(sums[b] - sums[a]))
+            held = result.setdefault(text, {})
+            if item not in held or held[item][2] < best[2]:
+                held[item] = best
+        for text, item, first, size in self.short_items(words):
+            result.setdefault(text, {})[item] = (first, size, size)
         return result
 
 
@@ -116,9 +168,10 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame) -> Column:
     """An array of the ``benchmark`` items (item_id, text) that each text holds a passage of.
 
     Each entry has the item_id, the first word of the overlap in the text, its length
-    and how many words agree. Null and empty texts, on either side, overlap nothing,
-    and neither do items of under eight words. Repeated items are each reported. Items
-    are searched for in blocks, so a benchmark of any size needs bounded memory.
+    and how many words agree. Null and empty texts, on either side, overlap nothing.
+    Items of under eight words are found where all their words agree. Repeated items are
+    each reported. Every task holds the whole benchmark, some 100 bytes a word, so this is
+    for benchmarks of up to a few million words; texts may be of any length and number.
     """
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator()
     context, found = benchmark.sparkSession.sparkContext, []

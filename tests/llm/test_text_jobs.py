@@ -206,7 +206,7 @@ def test_benchmark_overlaps_tolerate_substitutions(spark):
         [(1, prose(51, 80) + " " + " ".join(changed).upper() + "! " + prose(52, 9)), (2, prose(53, 200)), (3, None), (4, ""), (5, item)],
         "doc_id long, text string",
     )
-    items = spark.createDataFrame([(7, item), (8, None), (9, ""), (10, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, ""), (10, "not there")], "item_id long, text string")
     found = docs.select("doc_id", F.explode(decontamination.benchmark_overlaps(F.col("text"), items)).alias("o")).select("doc_id", "o.*")
     assert sorted(map(tuple, found.collect())) == [(1, 7, 80, 30, 28), (5, 7, 0, 30, 30)]
     assert docs.where(F.size(decontamination.benchmark_overlaps(F.col("text"), items.where("false"))) > 0).count() == 0
@@ -221,6 +221,41 @@ def test_benchmark_overlap_is_found_wherever_words_are_substituted(length, chang
     assert found == [{0: (1, length, length - changed)}] * len(texts)
 
 
+def test_benchmark_overlaps_equal_a_comparison_of_all_places():
+    draw = np.random.default_rng(4)
+    phrase = "which of the following is"
+    items = [f"{phrase} {' '.join(f'i{n}' for n in draw.integers(0, 9, size))}".strip() for size in draw.integers(0, 24, 60)]
+    items += ["i1", "i1 i2 i3", "I3! i4"]
+    texts = []
+    for _ in range(60):
+        words = [f"i{n}" for n in draw.integers(0, 9, 12)] + items[draw.integers(0, len(items))].split() + [f"i{n}" for n in draw.integers(0, 9, 9)]
+        for at in draw.integers(0, len(words), 3):
+            words[at] = "other"
+        texts.append(" ".join(words))
+
+    def overlap(item, text):
+        item, text = item.lower().replace("!", "").split(), text.split()
+        span = min(20, len(item))
+        least = span if len(item) < 8 else 0.8 * span
+        return any(
+            sum(a == b for a, b in zip(item[i : i + span], text[j : j + span])) >= least
+            for i in range(len(item) - span + 1) for j in range(len(text) - span + 1)
+        )
+
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items)
+    found = {(words.first_row + text, item) for words in split_words(pa.array(texts), plain=True) for text, own in index.overlaps(words).items() for item in own}
+    assert found == {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if overlap(item, text)}
+
+
+def test_phrase_of_many_benchmark_items_costs_little():
+    items = [f"which of the following is {prose(k, 12)}" for k in range(20_000)]
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items)
+    texts = pa.array([f"{prose(10**6 + k, 30)} which of the following is {prose(10**7 + k, 30)}" for k in range(20)])
+    began = time.process_time()
+    assert not any(index.overlaps(words) for words in split_words(texts, plain=True))
+    assert time.process_time() - began < 3
+
+
 def test_page_text_drops_furniture_and_lines_of_neighbours(spark):
     def page(k):
         return f"<body><div>Our site</div><div class=ad>Buy</div><div>Own &lt;{k}&gt;<br>text</div><p>All rights<script>x()</script>"
