@@ -214,46 +214,49 @@ class _Search:
     def large_bucket_pairs(self, mixed: DataFrame) -> DataFrame:
         """Candidates of large buckets that their leaders did not bring together.
 
-        Buckets with the same leader are taken together. Let c be the number of shingles that
-        a set shares with the leader. Two similar sets without a common shingle outside the
-        leader have at least as many in common as their sizes ask for, so c reaches that number
-        for both; such pairs are found by size. All others share a shingle outside the leader.
-        Each set knows how many it must share there with a partner of a given size, so it can
-        leave out all but one of that many, and leaves out its most frequent ones.
+        Buckets with the same leader are taken together. The leader's shingles and those that over
+        half of its followers hold make the core. Let c be the number of core shingles in a
+        set. Two similar sets without a common shingle outside the core have at least as many in
+        common as their sizes ask for, so c reaches that number for both; such pairs are found by
+        size. All others share a shingle outside the core. Each set knows how many it must share
+        there with a partner of a given size, so it can leave out all but one of that many, and
+        leaves out its most frequent ones.
         """
         percent = self.percent
         held = mixed.select(F.col("node").alias("a"), F.col("leader").alias("b"), "root").distinct()
         compared = self._compared(held.where("a <> b"), outside=True).join(held, ["a", "b"])
-        compared = store(
-            compared.select(
-                F.col("a").alias("node"), F.col("b").alias("leader"), "root", F.col("n_a").alias("n"), "common", "rest",
-                _similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent).alias("linked"),
-                F.ceil(F.col("n_a") * percent / 100).alias("least"),
-                F.floor((100 + percent) * F.col("common") / percent - F.col("n_a")).alias("most"),
-            ),
-            "beside-leaders",
+        compared = store(compared.withColumnsRenamed({"a": "node", "b": "leader", "n_a": "n"}), "beside-leaders")
+        followers = compared.groupBy("leader").agg(F.count("*").alias("followers"))
+        holders = compared.select("leader", F.explode("rest").alias("shingle")).groupBy("leader", "shingle").agg(F.count("*").alias("holders"))
+        holders = holders.where("holders > 1").join(followers, "leader").withColumn("core", F.col("holders") * 2 > F.col("followers"))
+        shingles = compared.select("leader", "node", F.explode("rest").alias("shingle")).join(holders, ["leader", "shingle"])
+        ranked = shingles.groupBy("leader", "node").agg(
+            F.count_if("core").alias("in_core"),
+            F.sort_array(F.collect_list(F.when(~F.col("core"), F.struct("holders", "shingle")))).alias("rarest"),
         )
-        inside = compared.drop("rest", "common").where("most >= least")
-        classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
-        x = inside.where("not linked").withColumn("class", F.explode(classes)).alias("x")
+        c = F.col("common") + F.coalesce("in_core", F.lit(0))
+        sets = compared.join(ranked, ["leader", "node"], "left").select(
+            "node", "leader", "root", "n", "rarest", c.alias("common"),
+            _similar(F.col("common"), F.col("n"), F.col("n_b"), percent).alias("linked"),
+            F.ceil(F.col("n") * percent / 100).alias("least"), F.floor((100 + percent) * c / percent - F.col("n")).alias("most"),
+        )
+        sets = store(sets, "core-shares")
+
+        inside = sets.drop("rarest", "common").where("most >= least")
+        x = inside.where("not linked").withColumn("class", F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most"))))).alias("x")
         y = inside.withColumn("class", _size_class(F.col("n"))).alias("y")
         fits = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
         fits &= (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most"))
         by_size = x.join(y, fits).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
-        shingles = compared.select("leader", "node", "root", "n", "common", "least", F.size("rest").alias("n_rest"), F.explode("rest").alias("shingle"))
-        holders = shingles.groupBy("leader", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        ranked = shingles.join(holders, ["leader", "shingle"]).groupBy("leader", "node", "root", "n", "common", "least", "n_rest").agg(
-            F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest")
-        )
         own, other = _size_class(F.col("n")), F.col("other")
         smallest = F.greatest(F.col("least"), F.floor(F.exp(other / 50.0)))
         needed = F.greatest(F.lit(1), F.ceil(percent * (F.col("n") + smallest) / (100 + percent)) - F.col("common"))
         # Shingles that nobody else holds are the rarest, so they come off first.
         chosen = F.greatest(F.lit(0), F.size("rarest") - needed + 1).cast("int")
-        partners = compared.select("leader", _size_class(F.col("n")).alias("other")).distinct()
+        partners = sets.select("leader", _size_class(F.col("n")).alias("other")).distinct()
         near = other.between(_size_class(F.col("least")), _size_class(F.floor(F.col("n") * 100 / percent)))
-        keyed = ranked.join(partners, "leader").where(near).select(
+        keyed = sets.where(F.size("rarest") > 0).join(partners, "leader").where(near).select(
             "node", "root", "leader", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
             F.explode(F.slice("rarest", F.lit(1), chosen)).alias("s"),
         )
