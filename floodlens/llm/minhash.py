@@ -285,7 +285,11 @@ def similar_set_groups(docs: DataFrame, sets: DataFrame, words: int, percent: in
     led = store(shared.join(leaders.select("bucket", F.col("top.node").alias("leader")), "bucket"), "led-buckets")
     stars = led.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = store(search.verified(stars), "similar-sets")
-    roots = connected_components(links)
+    # Sets linked to one leader are in one group. Leaders have more company than what they lead, so steps go upwards.
+    to = links.join(company, links.b == company.node).groupBy("a").agg(F.max(F.struct("company", "b")).alias("top"))
+    to = store(to.select("a", F.col("top.b").alias("b")), "leaders-of-sets")
+    above = to.select(F.col("a").alias("b"), F.col("b").alias("over"))
+    roots = to.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("over", "b").alias("root"))
     rooted = led.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     mixed = store(rooted.join(several, "bucket", "left_semi"), "mixed-buckets")
