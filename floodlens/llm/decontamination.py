@@ -100,7 +100,7 @@ class BenchmarkIndex:
 
     def candidates(self, words: Words) -> np.ndarray:
         """Distinct (text, item, shift) alignments that a seed hit suggests; shift is the text's word at item word 0."""
-        found = [np.zeros((0, 3), dtype=np.int64)]
+        found = [np.zeros(0, dtype=np.int64)]
         owners = words.owners()
         for seed, (keys, items, firsts, maybe) in zip(SEEDS, self.seeds):
             hashes, at = seed_hashes(words, seed)
@@ -111,8 +111,11 @@ class BenchmarkIndex:
             counts = right - left
             entries = np.repeat(left - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             at = np.repeat(at, counts)
-            found.append(np.stack([owners[at], items[entries], at - words.bounds[owners[at]] - firsts[entries]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            shifts = at - words.bounds[owners[at]] - firsts[entries]
+            # As one number each, alignments are sorted much faster.
+            found.append((owners[at] * len(self.words) + items[entries] << 32) + shifts + (1 << 31))
+        both, shifts = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+        return np.stack([*np.divmod(both, max(len(self.words), 1)), shifts - (1 << 31)], axis=1)
 
     def _agreeing(self, words: Words, found: np.ndarray) -> np.ndarray:
         """Of the candidate alignments ``found``, each with enough agreeing words in one window, all compared together."""
