@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     integers; self-links and repeated links are allowed.
     """
     current = store(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links", compact=True
     )
     seen = None
     while True:
@@ -39,4 +39,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = state
-        current = store(_small_star(_large_star(current)), "links")
+        current = store(_small_star(_large_star(current)), "links", compact=True)

@@ -240,7 +240,7 @@ class _Search:
             _similar(F.col("common"), F.col("n"), F.col("n_b"), percent).alias("linked"),
             F.ceil(F.col("n") * percent / 100).alias("least"), F.floor((100 + percent) * c / percent - F.col("n")).alias("most"),
         )
-        sets = store(sets, "core-shares")
+        sets = store(sets, "core-shares", compact=True)
 
         inside = sets.drop("rarest", "common").where("most >= least")
         x = inside.where("not linked").withColumn("class", F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most"))))).alias("x")
@@ -261,7 +261,7 @@ class _Search:
             F.explode(F.slice("rarest", F.lit(1), chosen)).alias("s"),
         )
         by_shingle = keyed.select(F.xxhash64("leader", "low", "high", "s.shingle").alias("bucket"), "node", "root").distinct()
-        return by_size.union(pairs_apart(store(by_shingle, "shingle-buckets"))).distinct()
+        return by_size.union(pairs_apart(store(by_shingle, "shingle-buckets", compact=True))).distinct()
 
 
 def pairs_apart(members: DataFrame) -> DataFrame:
@@ -278,21 +278,21 @@ def similar_set_groups(docs: DataFrame, sets: DataFrame, words: int, percent: in
     search = _Search(docs, sets, words, percent, miss)
     members = store(search.first_buckets(), "buckets")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = store(members.join(sizes, "bucket"), "shared-buckets")
+    shared = store(members.join(sizes, "bucket"), "shared-buckets", compact=True)
     search.keep_texts(shared.select("node").distinct())
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     leaders = shared.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
-    led = store(shared.join(leaders.select("bucket", F.col("top.node").alias("leader")), "bucket"), "led-buckets")
+    led = store(shared.join(leaders.select("bucket", F.col("top.node").alias("leader")), "bucket"), "led-buckets", compact=True)
     stars = led.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = store(search.verified(stars), "similar-sets")
     # Sets linked to one leader are in one group. Leaders have more company than what they lead, so steps go upwards.
     to = links.join(company, links.b == company.node).groupBy("a").agg(F.max(F.struct("company", "b")).alias("top"))
-    to = store(to.select("a", F.col("top.b").alias("b")), "leaders-of-sets")
+    to = store(to.select("a", F.col("top.b").alias("b")), "leaders-of-sets", compact=True)
     above = to.select(F.col("a").alias("b"), F.col("b").alias("over"))
     roots = to.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("over", "b").alias("root"))
     rooted = led.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    mixed = store(rooted.join(several, "bucket", "left_semi"), "mixed-buckets")
+    mixed = store(rooted.join(several, "bucket", "left_semi"), "mixed-buckets", compact=True)
     small = pairs_apart(mixed.where(f"size <= {PAIRED_BUCKET} and node <> leader"))
     large = search.large_bucket_pairs(mixed.where(f"size > {PAIRED_BUCKET}"))
     more = store(search.verified(small.union(large).distinct()), "similar-sets")
@@ -315,11 +315,11 @@ def similar_documents(
     firsts = described.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
     )
-    sets = store(firsts.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    sets = store(firsts.withColumn("node", F.monotonically_increasing_id()), "distinct-sets", compact=True)
     roots = similar_set_groups(docs, sets, shingle_words, percent, miss_probability)
     rooted = sets.join(roots, "node", "left").select("key", "first_doc", F.coalesce("root", "node").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = store(rooted.join(named, "root").select("key", "component_id"), "document-groups")
+    groups = store(rooted.join(named, "root").select("key", "component_id"), "document-groups", compact=True)
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return described.join(groups, "key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
