@@ -28,7 +28,7 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or no rows when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

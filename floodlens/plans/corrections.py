@@ -99,6 +99,11 @@ def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
     return policy_update_merge(base, stored_changes(spark, table_path))
 
 
+def state_totals(policies: DataFrame) -> DataFrame:
+    """Policy rows and premium per state; blank and missing states are groups of their own."""
+    return policies.groupBy("propertyState").agg(F.count(F.lit(1)).alias("rows"), F.sum("policyCost").alias("premium"))
+
+
 def compact_policy_table(spark: SparkSession, table_path: str, new_path: str) -> None:
     """Write the table to ``new_path`` without replaced policies and beaten changes.
 

@@ -43,7 +43,8 @@ ARRIVAL_SCHEMA = T.StructType(
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files of a table: a folder where files land, or a single file."""
-    reader = spark.readStream.schema(schema)
+    # By default, a file over a week older than the newest one would be passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # File streams take a plain path for a folder; a pattern (here one that matches this path alone) may be a file too.
@@ -80,6 +81,18 @@ def stream_update_merge(updates: DataFrame, table_path: str, checkpoint: str) ->
     _run(updates.writeStream.foreachBatch(update), checkpoint)
 
 
+def take_in_new_files(spark: SparkSession, policies: str, updates: str, table_path: str, checkpoint: str) -> None:
+    """One scheduled run: bring policy and correction files published since the last run into the stored table.
+
+    ``checkpoint`` records the files taken in, so each counts once and a run without new files changes
+    nothing. Corrections are kept with the table and decide when it is read, so they may arrive
+    before the policy they concern, or after newer ones. Read the table with ``read_policy_table``.
+    """
+    published = stream_files(spark, policies, POLICY_SCHEMA)
+    _run(published.writeStream.format("parquet").option("path", f"{table_path}/base"), f"{checkpoint}/policies")
+    stream_update_merge(stream_files(spark, updates, UPDATE_SCHEMA), table_path, f"{checkpoint}/updates")
+
+
 def _hour(recorded: Column) -> Column:
     """The hour a zoneless timestamp lies in; ``date_trunc`` would pass it through the session's time zone."""
     return recorded - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(recorded), F.extract(F.lit("SECOND"), recorded))

@@ -1,3 +1,4 @@
+import datetime as dt
 import hashlib
 import json
 
@@ -9,6 +10,7 @@ from floodlens.operators.digests import SUPPORTED_ALGORITHMS
 from floodlens.plans import integrity as ig
 from floodlens.sinks import write_parquet
 from floodlens.sources import read_manifests, read_stored_files
+from floodlens.sources.tables import FILE_SCHEMA, MANIFEST_SCHEMA
 from tests.compare import plan_text
 
 
@@ -204,3 +206,28 @@ def test_partitioned_table_keeps_blanks_apart_from_nulls(spark, tmp_path):
     rows = [("", 1), (None, 2), ("TX", 3)]
     back = write_parquet(spark.createDataFrame(rows, "state string, n int"), str(tmp_path / "t"), partition_by=["state"])
     assert back.columns == ["state", "n"] and set(map(tuple, back.collect())) == set(rows)
+
+
+def test_repeated_audits_hash_only_changed_files(spark, tmp_path):
+    def files(*rows):
+        stamped = [(f"/data/raw/{name}", dt.datetime(2024, 1, day), len(data), data) for name, day, data in rows]
+        return spark.createDataFrame(stamped, FILE_SCHEMA)
+
+    def entry(name, data, kind="sha256"):
+        return {"name": name, "url": "u", "checksum": hashlib.new(kind, data).hexdigest().upper(), "checksum_algorithm": kind}
+
+    wanted = [entry("a", b"1"), entry("a", b"1", "blake2b"), entry("b", b"22"), entry("c", b"3"), {"name": "d", "url": "u"}]
+    manifests = spark.createDataFrame([("m", json.dumps(wanted), None)], MANIFEST_SCHEMA)
+    kept = str(tmp_path / "digests")
+
+    def audit(stored):
+        return [(row.status, row.reused) for row in ig.incremental_audit(manifests, stored, kept).orderBy("entry_idx").collect()]
+
+    first = files(("a", 1, b"1"), ("b", 1, b"2x"), ("d", 1, b""))
+    assert audit(first) == [("ok", False), ("ok", False), ("mismatch", False), ("missing", None), ("unverified", None)]
+    # b was fetched again with the same length, c is new.
+    second = files(("a", 1, b"1"), ("b", 2, b"22"), ("c", 2, b"3"), ("d", 1, b""))
+    assert audit(second) == [("ok", True), ("ok", True), ("ok", False), ("ok", False), ("unverified", None)]
+    stored = spark.read.parquet(kept).count()
+    assert audit(second) == [("ok", True)] * 4 + [("unverified", None)]
+    assert spark.read.parquet(kept).count() == stored == 5
