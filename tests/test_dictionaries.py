@@ -3,14 +3,16 @@ import html as htmllib
 import os
 import random
 import re
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floodlens.operators.html_tables import _Cell, extract_first_table, lay_out
+from floodlens.operators.html_tables import _Cell, extract_first_table, lay_out, page_tables
 from floodlens.plans.dictionaries import column_types
 from floodlens.plans import dictionaries as dc
 
@@ -272,3 +274,19 @@ def test_jobs_over_the_page_table(spark, sf0001, name):
         assert {row.field_name for row in rows if row.in_policies} == columns
         listed = {row.Name for row in dc.run_dictionary_field_catalog(spark, sf0001).collect()} - {None}
         assert {row.field_name for row in rows if row.pages} == listed
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_batch():
+    page = "<table><tr><th>a<th>b" + "<tr><td>1<td>2" * 50 + "</table>"
+
+    def peak(count):
+        batch = pa.RecordBatch.from_pydict({"path": ["p"] * count, "stem": ["s"] * count, "html": [page] * count})
+        tracemalloc.start()
+        found = sum(part.num_rows for part in page_tables(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == count
+        return most
+
+    peak(50)
+    assert peak(1000) < 2 * peak(50)
