@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import regex
 from tokenizers import Tokenizer
@@ -35,6 +37,24 @@ def _byte_symbols() -> dict[int, str]:
     return symbols
 
 
+class _KnownWords(dict):
+    """Encoded words; others are encoded when they are looked up.
+
+    When it is full, every eighth word makes room, so most words of a text that is like the last ones stay known.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            for known in list(islice(self, 0, None, 8)):
+                del self[known]
+        encoded = self[word] = self._encode(word)
+        return encoded
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, equal to those of the tokenizer itself."""
 
@@ -44,27 +64,24 @@ class TextEncoder:
         # Strings that the vocabulary adds as whole tokens, such as an end-of-text mark.
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._symbols = _byte_symbols()
-        self._words: dict[str, bytes] = {}
+        self._words = _KnownWords(self._encode_word)
 
-    def _word(self, word: str) -> bytes:
-        ids = array("I")
+    def _encode_word(self, word: str) -> bytes:
+        ids = []
         for part in [word] if word.lstrip(" ").isalpha() else _SPLIT.findall(word):
             symbols = part.encode("utf-8").decode("latin-1").translate(self._symbols)
-            ids.extend([token.id for token in self._model.tokenize(symbols)])
-        encoded = self._words[word] = ids.tobytes()
-        return encoded
+            ids += [token.id for token in self._model.tokenize(symbols)]
+        return array("I", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, followed by the end-of-text id; a null text counts as empty."""
         end = END_OF_TEXT.to_bytes(4, "little")
-        known, out = self._words.get, []
+        word_ids, out = self._words.__getitem__, []
         for text in texts:
             if text and any(token in text for token in self._added):
                 out.append(array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + end)
                 continue
-            out.append(b"".join([known(word) or self._word(word) for word in _COARSE.findall(text or "")]) + end)
-            if len(self._words) > _CACHED_WORDS:
-                self._words.clear()
+            out.append(b"".join(map(word_ids, _COARSE.findall(text or ""))) + end)
         return out
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from floodlens.llm import decontamination, html_text, packing, personal_data, quality_rules, repeats, simhash, token_files
+from floodlens.llm import decontamination, html_text, packing, personal_data, quality_rules, repeats, simhash, token_files, tokens
 from floodlens.llm.components import connected_components
 from floodlens.llm.tokens import default_vocabulary, text_encoder
 from floodlens.llm.words import split_words
@@ -40,6 +40,14 @@ def test_cached_encoding_equals_the_tokenizer(text):
     assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_most_words_stay_known_when_no_more_fit(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 16)
+    encoder = tokens.TextEncoder(default_vocabulary())
+    text = " ".join("abcdefghijklmnopq")  # 17 words
+    assert encoder.encode([text]) == text_encoder(default_vocabulary()).encode([text])
+    assert len(encoder._words) == 15
+
+
 def test_packing_holds_every_token_once(texts, no_texts):
     pieces = packing.pack_documents(texts, default_vocabulary(), capacity=128).collect()
     encoder = text_encoder(default_vocabulary())
