@@ -290,3 +290,14 @@ def test_memory_does_not_grow_with_the_pages_of_a_batch():
 
     peak(50)
     assert peak(1000) < 2 * peak(50)
+
+
+def test_long_pages_are_passed_on_before_the_next_are_read():
+    short = "<table><tr><td>1</table>"
+    html = [short] * 20 + [short + " " * 600_000] * 3 + [None, short]
+    paths = [str(i) for i in range(len(html))]
+    parts = list(page_tables(iter([pa.RecordBatch.from_pydict({"path": paths, "stem": paths, "html": html})])))
+    assert [part.num_rows for part in parts] == [16, 5, 1, 1, 2]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["path"] for row in rows] == [row["stem"] for row in rows] == paths
+    assert [row["t"]["status"] for row in rows] == ["ok"] * 23 + ["error", "ok"]
